@@ -1,0 +1,27 @@
+"""Joining a fact to a dimension.
+
+A dimension is broadcast only after its size is proven: the helper counts at
+most ``max_rows + 1`` of its rows (a bounded job) and broadcasts when the count
+stays within the bound; otherwise it leaves the join to the planner, which
+shuffles both sides (and adaptive execution may still pick a broadcast from
+runtime sizes).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_BROADCAST_ROWS = 200_000
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "left",
+                   max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+    """``fact.join(dim, on, how)``, broadcasting ``dim`` when it is proven small."""
+    if has_at_most(dim, max_broadcast_rows):
+        dim = F.broadcast(dim)
+    return fact.join(dim, on, how)
