@@ -369,3 +369,64 @@ def metric_view_create(spark: SparkSession, root: str, store_root: str | None =
                 F.col("portfolio_occupancy_pct").alias("occupancy_pct"),
                 F.col("portfolio_revpar_eur").alias("revpar"),
                 F.col("avg_adr_eur").alias("adr"), F.col("avg_nps_score").alias("nps"))
+
+
+# ------------------------------------------------------------------ bookings feed
+def reservation_cdc_apply(spark: SparkSession, root: str) -> DataFrame:
+    """The booking snapshot with the database change feed applied."""
+    from innsight.operators.cdc import apply_changes
+    from innsight.sources.tables import schema_of
+    src = SourceTables(spark, root)
+    columns = [f.name for f in schema_of("reservations").fields]
+    return apply_changes(src.reservations(), src.reservation_changes(), "reservation_id",
+                         columns=columns)
+
+
+# ------------------------------------------------------------------ fan-out
+FANOUT_AS_OF = "2025-07-01"
+FANOUT_DAYS = 14
+FANOUT_ATTEMPTS = 3
+
+
+def endpoint_fanout_plan(spark: SparkSession, root: str, as_of: str = FANOUT_AS_OF,
+                         days: int = FANOUT_DAYS) -> DataFrame:
+    from innsight.sources.fanout import plan_requests
+    src = SourceTables(spark, root)
+    return plan_requests(src.control_endpoints(), src.hotels(), as_of, days)
+
+
+def endpoint_fanout_fetch(spark: SparkSession, root: str, as_of: str = FANOUT_AS_OF,
+                          days: int = FANOUT_DAYS, max_attempts: int = FANOUT_ATTEMPTS) -> DataFrame:
+    """Each planned request's outcome against the recorded service answers."""
+    from innsight.sources.fanout import replay_responses
+    plan = endpoint_fanout_plan(spark, root, as_of, days)
+    return replay_responses(plan, SourceTables(spark, root).api_responses(), max_attempts)
+
+
+def payload_landing_write(spark: SparkSession, root: str, landing_root: str | None = None) -> DataFrame:
+    """Land the fetched payloads as files; return the landing zone read back."""
+    from innsight.sources.fanout import land_payloads, read_landed
+    landing_root = landing_root or scratch_dir(spark, "landing")
+    land_payloads(endpoint_fanout_fetch(spark, root), landing_root)
+    return read_landed(spark, landing_root).drop("file_path")
+
+
+def daily_metrics_fanout(spark: SparkSession, root: str, landing_root: str | None = None,
+                         as_of: str = FANOUT_AS_OF, days: int = FANOUT_DAYS,
+                         max_attempts: int = FANOUT_ATTEMPTS) -> DataFrame:
+    """Plan, fetch with retries, land successes; one report row per request."""
+    from innsight.sources.fanout import land_payloads, read_landed, replay_responses
+    landing_root = landing_root or scratch_dir(spark, "landing")
+    src = SourceTables(spark, root)
+    plan = endpoint_fanout_plan(spark, root, as_of, days)
+    fetched = replay_responses(plan, src.api_responses(), max_attempts)
+    staged = f"{scratch_dir(spark, 'fanout-results')}"
+    fetched.write.mode("overwrite").parquet(staged)
+    fetched = spark.read.parquet(staged)
+    land_payloads(fetched, landing_root)
+    landed = (read_landed(spark, landing_root)
+              .select("file_path", "hotel_id",
+                      F.try_to_date(F.concat_ws("-", "year", "month", "day"), "yyyy-MM-dd").alias("request_date")))
+    return (fetched.join(landed, ["hotel_id", "request_date"], "left")
+            .select("hotel_id", "endpoint_url", "request_date", "outcome", "attempts",
+                    F.when(F.col("outcome") == "ok", F.col("file_path")).alias("landed_path")))

@@ -33,7 +33,9 @@ def _from_file_metadata(df: DataFrame, root: str) -> DataFrame:
         "")
     return df.select(
         rel.alias("file_path"),
-        F.col("value").alias("body"),
+        # Spark's text writer ends each file with a newline; drop one so a
+        # landed body reads back exactly as it was written.
+        F.regexp_replace(F.col("value"), "\\n\\z", "").alias("body"),
         F.col("_metadata.file_modification_time").alias("landed_ts"),
     )
 
