@@ -243,12 +243,12 @@ class HotelModel:
     landing frame. Frames are built lazily; each property is a plan, not data.
     """
 
-    def __init__(self, hotels: DataFrame, reservations: DataFrame, landing: DataFrame,
+    def __init__(self, hotels: DataFrame, reservations: DataFrame, landing: DataFrame | None = None,
                  landing_root: str = "", schema: T.StructType | None = None,
                  bronze: DataFrame | None = None, silver_metrics: DataFrame | None = None):
         self.hotels = hotels
         self.reservations = reservations
-        self.landing = landing.select(*LANDING_COLUMNS)
+        self.landing = landing.select(*LANDING_COLUMNS) if landing is not None else None
         self.landing_root = landing_root
         self._schema = schema
         self._bronze = bronze
