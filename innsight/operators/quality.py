@@ -16,6 +16,7 @@ write so the counts come from the same pass.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -77,7 +78,7 @@ class Expectations:
 
     def observe(self, df: DataFrame) -> tuple[DataFrame, Observation]:
         """Attach violation counts to ``df``; they fill in when an action runs."""
-        obs = Observation(f"quality_{self.stage}")
+        obs = Observation(f"quality_{self.stage}_{uuid.uuid4().hex[:8]}")
         return df.observe(obs, *self._count_columns()), obs
 
     @staticmethod
