@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from innsight.operators.quality import Expectations
+from pyspark.storagelevel import StorageLevel
+
+from innsight.operators.quality import Expectations, RuleViolation
 from innsight.plans import hotel, reports
 from innsight.plans.hotel import (GOLD_COLUMNS, GOLD_COMMENT, GOLD_PROPERTIES, GOLD_RULES,
                                   HOTEL_RULES, METRIC_RULES, RESERVATION_RULES, HotelModel)
@@ -69,23 +71,36 @@ def read_counts(spark: SparkSession, path: str) -> DataFrame:
 
 def store_stage(spark: SparkSession, pre: DataFrame, rules: Expectations, path: str,
                 cluster_by: list[str], columns: list[str] | None = None,
-                comment: str | None = None, properties: dict | None = None) -> str:
-    """Check fail rules, then write the kept rows with counts from the same pass."""
-    rules.check_fail(pre)
-    observed, obs = rules.observe(pre)
-    kept = rules.kept(observed)
-    if columns:
-        kept = kept.select(*columns)
-    write_table(kept, path, cluster_by=cluster_by, comment=comment, properties=properties)
-    write_counts(spark, path, rules, rules.counts_from(obs))
-    return path
+                comment: str | None = None, properties: dict | None = None) -> dict[str, int]:
+    """Count every rule, stop on a fail rule, then write the kept rows.
+
+    The stage output is computed once: it is persisted, counted with one
+    aggregate, and the clustered write (whose range sampling reads its input
+    twice) reads the persisted rows. Nothing is written when a fail rule is
+    violated, so an earlier table at ``path`` stays as it was.
+    """
+    pre = pre.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = {r["rule"]: int(r["violations"]) for r in rules.violation_counts(pre).collect()}
+        broken = {r.name: counts[r.name] for r in rules.of("fail") if counts.get(r.name)}
+        if broken:
+            raise RuleViolation(f"{rules.stage}: fail rule(s) violated: {broken}")
+        kept = rules.kept(pre)
+        if columns:
+            kept = kept.select(*columns)
+        write_table(kept, path, cluster_by=cluster_by, comment=comment, properties=properties)
+        write_counts(spark, path, rules, counts)
+        return counts
+    finally:
+        pre.unpersist()
 
 
 # --------------------------------------------------------------------- gold
 def build_gold(spark: SparkSession, root: str, path: str) -> str:
     m = model(spark, root, infer=False)
-    return store_stage(spark, m.gold_pre(check=True), GOLD_RULES, path,
+    store_stage(spark, m.gold_pre(check=True), GOLD_RULES, path,
                        ["hotel_id", "metric_date"], GOLD_COLUMNS, GOLD_COMMENT, GOLD_PROPERTIES)
+    return path
 
 
 def gold_path(spark: SparkSession, root: str) -> str:
