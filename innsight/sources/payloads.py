@@ -36,7 +36,13 @@ END"""
 
 
 def with_parsed(landing: DataFrame) -> DataFrame:
-    """Add the parsed body as a VARIANT column and whether it is a JSON object."""
+    """Add the parsed body as a VARIANT column and whether it is a JSON object.
+
+    A frame that already carries them is returned as it is, so a caller can
+    parse once, persist, and hand the result to every function here.
+    """
+    if VARIANT in landing.columns and "_is_object" in landing.columns:
+        return landing
     v = F.try_parse_json("body")
     return (landing.withColumn(VARIANT, v)
             .withColumn("_is_object",
@@ -46,7 +52,7 @@ def with_parsed(landing: DataFrame) -> DataFrame:
 
 def objects(landing: DataFrame) -> DataFrame:
     """Only the files whose body is one JSON object, with the parsed VARIANT."""
-    return with_parsed(landing).where("_is_object").drop("_is_object")
+    return with_parsed(landing).where(F.col("_is_object")).drop("_is_object")
 
 
 def unparseable(landing: DataFrame) -> DataFrame:
