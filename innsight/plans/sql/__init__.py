@@ -22,9 +22,25 @@ def available() -> list[str]:
                   if p.name.endswith(".sql") and p.name[:-4] != STAGES)
 
 
+PRELUDE_MARK = "-- stages --"
+
+
 def reference_sql(name: str) -> str:
-    """The full DuckDB statement for query ``name``."""
-    body = _read(name).strip().rstrip(";")
+    """The full DuckDB statement for query ``name``.
+
+    A file holding a ``-- stages --`` line has its part above the line (common
+    table expressions, e.g. a replacement ``landed_payloads``) placed before
+    the stage expressions and its part below it after them.
+    """
+    text = _read(name)
+    if PRELUDE_MARK in text:
+        pre, post = text.split(PRELUDE_MARK, 1)
+        pre = pre.strip()
+        pre = pre[4:].strip() if pre.upper().startswith("WITH") else pre
+        stages = _read(STAGES).strip().rstrip(";").rstrip(",")
+        stages = stages[stages.index("WITH ") + 5:].strip()
+        return f"WITH {pre.rstrip(',')},\n{stages}\n{post.strip().rstrip(';')}"
+    body = text.strip().rstrip(";")
     if body.lstrip().upper().startswith("SELECT") or body.lstrip().upper().startswith("WITH"):
         stages = _read(STAGES).strip().rstrip(";").rstrip(",")
         if body.lstrip().upper().startswith("WITH"):
