@@ -387,8 +387,23 @@ def metric_view_create(spark: SparkSession, root: str, store_root: str | None =
 
 
 # ------------------------------------------------------------------ bookings feed
-def reservation_cdc_apply(spark: SparkSession, root: str) -> DataFrame:
-    """The booking snapshot with the database change feed applied."""
+def reservation_cdc_apply(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """The booking snapshot kept current by streaming the change feed into a
+    stored table keyed by reservation_id; returns the table after the run."""
+    from innsight.sources.tables import schema_of
+    from innsight.streaming.cdc import ChangeFeedStream
+    src = SourceTables(spark, root)
+    table = table or scratch_dir(spark, "bookings-current")
+    columns = [f.name for f in schema_of("reservations").fields]
+    stream = ChangeFeedStream(spark, src.reservations(), src.path("reservation_changes") + "*",
+                              schema_of("reservation_changes"), f"{table}/table",
+                              f"{table}/_checkpoint", "reservation_id", columns=columns)
+    stream.run()
+    return stream.read()
+
+
+def reservation_cdc_apply_batch(spark: SparkSession, root: str) -> DataFrame:
+    """The same result as one batch plan over the whole feed."""
     from innsight.operators.cdc import apply_changes
     from innsight.sources.tables import schema_of
     src = SourceTables(spark, root)
