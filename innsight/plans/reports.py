@@ -107,8 +107,9 @@ def _filtered(gold: DataFrame, where: list[str]) -> DataFrame:
 
 def _ranked_hotels(gold: DataFrame, measure: str, k: int, where: list[str] | None) -> DataFrame:
     rows = _filtered(gold, where or [])
-    per_hotel = (rows.groupBy("hotel_id")
-                 .agg(F.max("hotel_name").alias("hotel_name"), VIEW.measure(measure).column()))
+    # hotel_name is determined by hotel_id in gold; grouping on both keeps the
+    # aggregate hash-based (a max over text would force a sort).
+    per_hotel = rows.groupBy("hotel_id", "hotel_name").agg(VIEW.measure(measure).column())
     per_hotel = per_hotel.where(F.col(measure).isNotNull())
     return top_k(per_hotel.select("hotel_id", "hotel_name", measure), k,
                  [F.col(measure).desc(), F.col("hotel_id").asc()])
@@ -151,17 +152,13 @@ def cancellations_vs_reservations(gold: DataFrame) -> DataFrame:
 
 def nps_by_hotel(gold: DataFrame) -> DataFrame:
     """Mean guest score per hotel, lowest first (NULL last), ties by hotel_id."""
-    out = (gold.groupBy("hotel_id")
-           .agg(F.max("market_segment").alias("market_segment"),
-                VIEW.measure("avg_nps_score").column()))
+    out = gold.groupBy("hotel_id", "market_segment").agg(VIEW.measure("avg_nps_score").column())
     return out.orderBy(F.col("avg_nps_score").asc_nulls_last(), F.col("hotel_id").asc())
 
 
 def at_risk_hotels(gold: DataFrame, nps_below: float = 55, occupancy_below: float = 50) -> DataFrame:
-    per_hotel = (gold.groupBy("hotel_id")
-                 .agg(F.max("hotel_name").alias("hotel_name"),
-                      F.max("market_segment").alias("market_segment"),
-                      VIEW.measure("avg_nps_score").column(),
+    per_hotel = (gold.groupBy("hotel_id", "hotel_name", "market_segment")
+                 .agg(VIEW.measure("avg_nps_score").column(),
                       VIEW.measure("portfolio_occupancy_pct").column()))
     return per_hotel.where((F.col("avg_nps_score") < nps_below)
                            | (F.col("portfolio_occupancy_pct") < occupancy_below))
