@@ -18,6 +18,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from innsight.sources.tables import literal_frame
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -128,7 +130,7 @@ class MetricViewStore:
 
     def save(self, view: MetricView) -> str:
         text = json.dumps(view.to_spec(), sort_keys=True)
-        (self.spark.createDataFrame([(text,)], "value string").coalesce(1)
+        (literal_frame(self.spark, [(text,)], "value string").coalesce(1)
          .write.mode("overwrite").text(self.path(view.name)))
         return self.path(view.name)
 

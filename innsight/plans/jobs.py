@@ -26,7 +26,7 @@ from innsight.plans.hotel import (GOLD_COLUMNS, GOLD_COMMENT, GOLD_PROPERTIES, G
 from innsight.session import checkpoint_root, local_path, path_exists, scratch_dir
 from innsight.sources import payloads
 from innsight.sources.landing import path_columns
-from innsight.sources.tables import SourceTables, row_count_frame, write_table
+from innsight.sources.tables import SourceTables, literal_frame, row_count_frame, write_table
 
 GOLD_INPUTS = ["hotels", "reservations", "landed_payloads"]
 
@@ -61,7 +61,7 @@ def _fingerprint(root: str, names: list[str]) -> str:
 def write_counts(spark: SparkSession, path: str, stage: Expectations, counts: dict[str, int]) -> None:
     """Store a stage's rule counts in ``<table>/_quality`` (ignored by readers)."""
     rows = [(stage.stage, r.name, r.action, int(counts.get(r.name, 0))) for r in stage.rules]
-    (spark.createDataFrame(rows, "stage string, rule string, action string, violations bigint")
+    (literal_frame(spark, rows, "stage string, rule string, action string, violations bigint")
      .coalesce(1).write.mode("overwrite").parquet(f"{path}/_quality"))
 
 

@@ -114,7 +114,7 @@ def write_table(df: DataFrame, path: str, cluster_by: list[str] | None = None,
 
 def _write_metadata(spark: SparkSession, path: str, meta: dict) -> None:
     text = json.dumps(meta, sort_keys=True)
-    (spark.createDataFrame([(text,)], "value string").coalesce(1)
+    (literal_frame(spark, [(text,)], "value string").coalesce(1)
      .write.mode("overwrite").text(f"{path}/_table.json"))
 
 
@@ -147,6 +147,16 @@ def row_count_frame(spark: SparkSession, counts: list[tuple[str, DataFrame]],
     return out
 
 
+def literal_frame(spark: SparkSession, rows: list[tuple], ddl: str) -> DataFrame:
+    """A small DataFrame of literal rows built in the JVM (no Python worker)."""
+    schema = T.StructType.fromDDL(ddl)
+    if not rows:
+        return spark.createDataFrame([], schema)
+    structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema.fields)])
+               for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))
+
+
 def col_or_null(df: DataFrame, name: str, dtype: str = "string") -> Column:
     """The column ``name`` when ``df`` has it, else a typed NULL."""
     if name in df.columns:
