@@ -38,3 +38,19 @@ def keep_first(df: DataFrame, keys: list[str], order: list[str | Column]) -> Dat
 def keep_latest(df: DataFrame, keys: list[str], order: list[str | Column]) -> DataFrame:
     """Per key, the row with the greatest ``order`` (compared left to right)."""
     return _pick(df, keys, order, F.max_by)
+
+
+def stream_dedup(stream: DataFrame, keys: list[str], event_time: str | None = None,
+                 delay: str = "1 hour") -> DataFrame:
+    """Streaming dedup: the first row *seen* per key passes, later ones never do.
+
+    Spark keeps every key seen in the stream's state store (checkpointed, so
+    it survives restarts). The watermark on ``event_time`` is declared as in
+    the original pipeline; because it is not part of the key, state is never
+    evicted, so no later duplicate slips through. Within one micro-batch the
+    surviving row of a key is arbitrary; use
+    :class:`innsight.streaming.silver.FirstWinsStream` to keep the earliest.
+    """
+    if event_time:
+        stream = stream.withWatermark(event_time, delay)
+    return stream.dropDuplicates(keys)

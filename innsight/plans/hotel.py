@@ -331,8 +331,7 @@ class HotelModel:
         ]
         frames = []
         for rules, df, key in parts:
-            row_json = F.to_json(F.struct(*[F.col(c) for c in df.columns]),
-                                 {"ignoreNullFields": "false"})
+            row_json = kpi.payload_to_json(*df.columns)
             frames.append(rules.dropped(df).select(
                 F.lit(rules.stage).alias("stage"),
                 F.coalesce(key, F.lit("")).alias("record_key"),

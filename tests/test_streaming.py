@@ -86,3 +86,25 @@ def test_incremental_equals_batch_gold(spark, scratch):
     assert not compare.diff(compare.rows_of_spark(streamed, cols), compare.rows_of_spark(batch, cols))
     full = medallion.full_refresh(spark, root, f"{scratch}/wh2", hotels, reservations).gold()
     assert not compare.diff(compare.rows_of_spark(full, cols), compare.rows_of_spark(batch, cols))
+
+
+def test_stream_dedup_keeps_state_across_runs(spark, scratch):
+    from pyspark.sql import functions as F
+    from innsight.operators.dedup import stream_dedup
+    src = f"{scratch}/src"
+    schema = "k string, v bigint, ts timestamp"
+
+    def run(rows, name):
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(src)
+        stream = stream_dedup(spark.readStream.schema(schema).parquet(src), ["k"], "ts")
+        q = (stream.writeStream.format("parquet").option("path", f"{scratch}/out")
+             .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start())
+        q.awaitTermination()
+
+    import datetime as dt
+    now = dt.datetime(2024, 1, 1)
+    run([("a", 1, now), ("b", 1, now), ("a", 2, now)], "first")
+    run([("a", 3, now), ("c", 1, now)], "second")
+    out = spark.read.parquet(f"{scratch}/out")
+    assert sorted(r["k"] for r in out.collect()) == ["a", "b", "c"]
+    assert out.where(F.col("k") == "a").first()["v"] in (1, 2)
