@@ -367,6 +367,7 @@ alert_revpar_drop_wow = _report(reports.alert_revpar_drop_wow)
 alert_low_nps = _report(reports.alert_low_nps)
 alert_cancellations = _report(reports.alert_cancellations)
 approx_revpar_quantiles_by_segment = _report(reports.approx_revpar_quantiles_by_segment)
+revpar_index_by_hotel = _report(reports.revpar_index)
 
 
 # ------------------------------------------------------------------ metric view
@@ -433,6 +434,15 @@ def endpoint_fanout_fetch(spark: SparkSession, root: str, as_of: str = FANOUT_AS
     return replay_responses(plan, SourceTables(spark, root).api_responses(), max_attempts)
 
 
+def fanout_outcome_summary(spark: SparkSession, root: str, as_of: str = FANOUT_AS_OF,
+                           days: int = FANOUT_DAYS, max_attempts: int = FANOUT_ATTEMPTS) -> DataFrame:
+    """Requests per outcome, attempts used and final status, for watching the service."""
+    fetched = endpoint_fanout_fetch(spark, root, as_of, days, max_attempts)
+    return (fetched.groupBy("outcome", "attempts", "http_status")
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 F.count_distinct("endpoint_url").alias("endpoints")))
+
+
 def payload_landing_write(spark: SparkSession, root: str, landing_root: str | None = None) -> DataFrame:
     """Land the fetched payloads as files; return the landing zone read back."""
     from innsight.sources.fanout import land_payloads, read_landed

@@ -277,3 +277,21 @@ def cancellation_reconciliation(gold: DataFrame, reservations: DataFrame) -> Dat
         F.col("g.cancellations").alias("reported_cancellations"),
         booked.alias("booked_cancellations"),
         (F.col("g.cancellations") - booked).alias("difference"))
+
+
+def revpar_index(gold: DataFrame) -> DataFrame:
+    """Each hotel's RevPAR against its destination's (RevPAR index x 100).
+
+    Both RevPARs are revenue over room capacity across the hotel's, resp. the
+    destination's, gold rows; an index above 100 means the hotel earns more
+    per available room than its market. NULL destination is its own market.
+    """
+    from pyspark.sql import Window
+    per_hotel = (gold.groupBy("destination", "hotel_id", "hotel_name")
+                 .agg(F.sum("daily_revenue_eur").alias("_rev"), F.sum("rooms_total").alias("_rooms")))
+    market = Window.partitionBy("destination")
+    return per_hotel.select(
+        "hotel_id", "hotel_name", "destination",
+        kpi.safe_ratio("_rev", "_rooms").alias("hotel_revpar_eur"),
+        kpi.safe_ratio(F.sum("_rev").over(market), F.sum("_rooms").over(market)).alias("market_revpar_eur"),
+    ).withColumn("revpar_index", F.try_divide(F.col("hotel_revpar_eur") * 100, F.col("market_revpar_eur")))
