@@ -11,7 +11,6 @@ report after that scans only the gold columns it needs.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ from innsight.operators.quality import Expectations, RuleViolation
 from innsight.plans import hotel, reports
 from innsight.plans.hotel import (GOLD_COLUMNS, GOLD_COMMENT, GOLD_PROPERTIES, GOLD_RULES,
                                   HOTEL_RULES, METRIC_RULES, RESERVATION_RULES, HotelModel)
-from innsight.session import checkpoint_root, local_path, path_exists, scratch_dir
+from innsight.session import checkpoint_root, path_exists, path_status, scratch_dir
 from innsight.sources import payloads
 from innsight.sources.landing import path_columns
 from innsight.sources.tables import SourceTables, literal_frame, row_count_frame, write_table
@@ -48,13 +47,11 @@ def model(spark: SparkSession, root: str, infer: bool = True) -> HotelModel:
                       landing_root=landing_root_of(root), schema=schema)
 
 
-def _fingerprint(root: str, names: list[str]) -> str:
-    parts = [os.path.abspath(local_path(root))]
+def _fingerprint(spark: SparkSession, root: str, names: list[str]) -> str:
+    """A key for the current contents of the input tables ``names`` in ``root``."""
+    parts = [root.rstrip("/")]
     for name in names:
-        p = local_path(f"{root.rstrip('/')}/{name}.parquet")
-        if os.path.exists(p):
-            st = os.stat(p)
-            parts.append(f"{name}:{st.st_size}:{int(st.st_mtime)}")
+        parts.append(f"{name}:{path_status(spark, f'{root.rstrip(chr(47))}/{name}.parquet')}")
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
@@ -104,7 +101,7 @@ def build_gold(spark: SparkSession, root: str, path: str) -> str:
 
 
 def gold_path(spark: SparkSession, root: str) -> str:
-    return f"{checkpoint_root(spark)}/innsight-gold-{_fingerprint(root, GOLD_INPUTS)}"
+    return f"{checkpoint_root(spark)}/innsight-gold-{_fingerprint(spark, root, GOLD_INPUTS)}"
 
 
 def stored_gold(spark: SparkSession, root: str) -> DataFrame:

@@ -89,3 +89,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
+
+
+def path_status(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """(length, modification time in ms) of a file or folder, None if missing.
+
+    Uses the Hadoop file system of the path, so it works for local, HDFS and
+    object-store paths alike.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return None
+    st = fs.getFileStatus(hpath)
+    return int(st.getLen()), int(st.getModificationTime())
