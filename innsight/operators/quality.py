@@ -10,16 +10,14 @@ drops. Actions:
 * ``fail`` aborts the stage before anything is written.
 
 Counting is one aggregate of ``count_if`` columns (partial aggregation on every
-partition, so it scales with the data), or an ``Observation`` attached to the
-write so the counts come from the same pass.
+partition, so it scales with the data).
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ACTIONS = ("warn", "drop", "fail")
@@ -76,15 +74,6 @@ class Expectations:
             f"stack({len(self.rules)}, {pairs}) AS (rule, action, violations)",
         ).select("stage", "rule", "action", F.col("violations").cast("bigint"))
 
-    def observe(self, df: DataFrame) -> tuple[DataFrame, Observation]:
-        """Attach violation counts to ``df``; they fill in when an action runs."""
-        obs = Observation(f"quality_{self.stage}_{uuid.uuid4().hex[:8]}")
-        return df.observe(obs, *self._count_columns()), obs
-
-    @staticmethod
-    def counts_from(obs: Observation) -> dict[str, int]:
-        return {k: int(v) for k, v in obs.get.items()}
-
     def check_fail(self, df: DataFrame) -> None:
         """Raise :class:`RuleViolation` if any ``fail`` rule is violated in ``df``."""
         fail = self.of("fail")

@@ -21,7 +21,7 @@ from pyspark.storagelevel import StorageLevel
 from innsight.operators.quality import Expectations, RuleViolation
 from innsight.plans import hotel, reports
 from innsight.plans.hotel import (GOLD_COLUMNS, GOLD_COMMENT, GOLD_PROPERTIES, GOLD_RULES,
-                                  HOTEL_RULES, METRIC_RULES, RESERVATION_RULES, HotelModel)
+                                  HOTEL_RULES, RESERVATION_RULES, HotelModel)
 from innsight.session import checkpoint_root, path_exists, path_status, scratch_dir
 from innsight.sources import payloads
 from innsight.sources.landing import path_columns

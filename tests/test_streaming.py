@@ -76,7 +76,7 @@ def test_first_wins_across_runs_and_latest_upsert(spark, scratch):
 def test_incremental_equals_batch_gold(spark, scratch):
     hotels, reservations, landing = fixtures.frames(spark)
     root = f"{scratch}/landing"
-    job = medallion.Medallion(spark, root, f"{scratch}/wh", hotels, reservations)
+    job = medallion.Medallion(spark, root, f"{scratch}/wh", hotels, reservations, catalog_prefix="demo")
     land(root, fixtures.LANDING_RUN1)
     job.refresh()
     land(root, fixtures.LANDING_RUN2)
@@ -84,6 +84,9 @@ def test_incremental_equals_batch_gold(spark, scratch):
     batch = HotelModel(hotels, reservations, landing).gold()
     cols = batch.columns
     assert not compare.diff(compare.rows_of_spark(streamed, cols), compare.rows_of_spark(batch, cols))
+    assert spark.table("demo_gold_hotel_daily_kpis").count() == batch.count()
+    props = {r[0]: r[1] for r in spark.sql("SHOW TBLPROPERTIES demo_gold_hotel_daily_kpis").collect()}
+    assert props.get("quality") == "gold"
     full = medallion.full_refresh(spark, root, f"{scratch}/wh2", hotels, reservations).gold()
     assert not compare.diff(compare.rows_of_spark(full, cols), compare.rows_of_spark(batch, cols))
 
