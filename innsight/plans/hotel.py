@@ -240,7 +240,9 @@ class HotelModel:
 
     ``landing`` is a landing frame (``file_path, body, landed_ts``).
     ``schema`` fixes the payload schema; by default it is inferred from the
-    landing frame. Frames are built lazily; each property is a plan, not data.
+    landing frame. ``bronze`` (a frame, or a function returning one) replaces
+    parsing the landing frame, e.g. with a stored bronze table. Frames are
+    built lazily; each property is a plan, not data.
     """
 
     def __init__(self, hotels: DataFrame, reservations: DataFrame, landing: DataFrame | None = None,
@@ -261,6 +263,8 @@ class HotelModel:
     # bronze ------------------------------------------------------------
     @cached_property
     def bronze(self) -> DataFrame:
+        if callable(self._bronze):
+            return self._bronze()
         if self._bronze is not None:
             return self._bronze
         return bronze_stage(self.landing, self.schema, self.landing_root)

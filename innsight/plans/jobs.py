@@ -35,16 +35,33 @@ def landing_root_of(root: str) -> str:
     return f"{root.rstrip('/')}/landing"
 
 
-def model(spark: SparkSession, root: str, infer: bool = True) -> HotelModel:
-    """The hotel model over the source tables in ``root``.
+def model(spark: SparkSession, root: str) -> HotelModel:
+    """The hotel model over the source tables in ``root``, on stored bronze.
 
-    With ``infer=False`` the payload schema is the declared one: enough for
-    silver and gold, which never read fields beyond it.
+    The landing table's JSON is parsed once into a stored bronze table (see
+    :func:`stored_bronze`); every stage downstream reads its typed columns.
     """
     src = SourceTables(spark, root)
-    schema = None if infer else T.StructType.fromDDL(hotel.PAYLOAD_FIELDS)
     return HotelModel(src.hotels(), src.reservations(), src.landed_payloads(),
-                      landing_root=landing_root_of(root), schema=schema)
+                      landing_root=landing_root_of(root), bronze=lambda: stored_bronze(spark, root))
+
+
+def bronze_path(spark: SparkSession, root: str) -> str:
+    return f"{checkpoint_root(spark)}/innsight-bronze-{_fingerprint(spark, root, ['landed_payloads'])}"
+
+
+def stored_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Typed bronze rows of the landing table in ``root``, parsed on first use.
+
+    One inference pass fixes the schema, one pass parses and writes the rows;
+    later jobs over the same input read the stored Parquet.
+    """
+    path = bronze_path(spark, root)
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        landing = SourceTables(spark, root).landed_payloads()
+        rows = hotel.bronze_stage(landing, hotel.payload_schema(landing), landing_root_of(root))
+        rows.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def _fingerprint(spark: SparkSession, root: str, names: list[str]) -> str:
@@ -94,7 +111,7 @@ def store_stage(spark: SparkSession, pre: DataFrame, rules: Expectations, path:
 
 # --------------------------------------------------------------------- gold
 def build_gold(spark: SparkSession, root: str, path: str) -> str:
-    m = model(spark, root, infer=False)
+    m = model(spark, root)
     store_stage(spark, m.gold_pre(check=True), GOLD_RULES, path,
                        ["hotel_id", "metric_date"], GOLD_COLUMNS, GOLD_COMMENT, GOLD_PROPERTIES)
     return path
@@ -121,14 +138,14 @@ def gold_hotel_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------- silver
 def silver_hotels(spark: SparkSession, root: str) -> DataFrame:
-    m = model(spark, root, infer=False)
+    m = model(spark, root)
     path = scratch_dir(spark, "silver-hotels")
     store_stage(spark, m.silver_hotels_pre, HOTEL_RULES, path, ["hotel_id"])
     return spark.read.parquet(path)
 
 
 def silver_reservations(spark: SparkSession, root: str) -> DataFrame:
-    m = model(spark, root, infer=False)
+    m = model(spark, root)
     path = scratch_dir(spark, "silver-reservations")
     store_stage(spark, m.silver_reservations_pre, RESERVATION_RULES, path, ["hotel_id", "check_in"])
     return spark.read.parquet(path)
@@ -141,15 +158,15 @@ def silver_metrics_latest_wins(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ quality
 def quality_rule_report(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root, infer=False).rule_report()
+    return model(spark, root).rule_report()
 
 
 def quality_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root, infer=False).quarantine()
+    return model(spark, root).quarantine()
 
 
 def quality_warning_rows(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root, infer=False).warnings()
+    return model(spark, root).warnings()
 
 
 # ------------------------------------------------------------------ landing
@@ -194,7 +211,7 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ bookings
 def booking_adr_by_hotel_day(spark: SparkSession, root: str) -> DataFrame:
-    res = model(spark, root, infer=False).silver_reservations
+    res = model(spark, root).silver_reservations
     return (res.groupBy("hotel_id", F.col("check_in").alias("metric_date"))
             .agg(F.avg("adr_eur").alias("avg_booking_adr_eur"),
                  F.sum("total_revenue_eur").alias("booked_revenue_eur"),
@@ -206,7 +223,7 @@ def reservations_masked_view(spark: SparkSession, root: str,
                              show_guests: bool = False) -> DataFrame:
     """Cleaned bookings of the allowed hotels, guest count masked by default."""
     allowed = allowed_hotel_ids if allowed_hotel_ids is not None else ["HT-1000000"]
-    res = model(spark, root, infer=False).silver_reservations
+    res = model(spark, root).silver_reservations
     out = res.where(F.col("hotel_id").isin(allowed))
     if not show_guests:
         out = out.withColumn("guests", F.lit(None).cast("bigint"))
@@ -216,7 +233,7 @@ def reservations_masked_view(spark: SparkSession, root: str,
 def booking_channel_mix(spark: SparkSession, root: str) -> DataFrame:
     from innsight.functions.kpi import KNOWN_CHANNELS
     from innsight.operators.periods import share_of_total
-    res = model(spark, root, infer=False).silver_reservations
+    res = model(spark, root).silver_reservations
     per_channel = (res.groupBy("channel")
                    .agg(F.count(F.lit(1)).alias("bookings"),
                         F.sum("total_revenue_eur").alias("revenue_eur")))
@@ -226,7 +243,7 @@ def booking_channel_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_bookings(spark: SparkSession, root: str, rsd: float = 0.02) -> DataFrame:
     """HyperLogLog++ estimate of distinct bookings per hotel and check-in month."""
-    res = model(spark, root, infer=False).silver_reservations
+    res = model(spark, root).silver_reservations
     return (res.groupBy("hotel_id", F.trunc("check_in", "month").alias("month"))
             .agg(F.greatest(F.approx_count_distinct("reservation_id", rsd), F.lit(1))
                  .cast("bigint").alias("approx_bookings")))
@@ -234,7 +251,7 @@ def approx_distinct_bookings(spark: SparkSession, root: str, rsd: float = 0.02)
 
 # ------------------------------------------------------------------ payloads
 def unknown_hotel_payloads(spark: SparkSession, root: str) -> DataFrame:
-    m = model(spark, root, infer=False)
+    m = model(spark, root)
     unknown = m.silver_metrics.join(m.silver_hotels(check=False).select("hotel_id"), "hotel_id", "left_anti")
     return (unknown.groupBy("hotel_id")
             .agg(F.count(F.lit(1)).alias("hotel_days"),
@@ -243,7 +260,7 @@ def unknown_hotel_payloads(spark: SparkSession, root: str) -> DataFrame:
 
 
 def capacity_mismatch_report(spark: SparkSession, root: str) -> DataFrame:
-    m = model(spark, root, infer=False)
+    m = model(spark, root)
     h = m.silver_hotels(check=False).select("hotel_id", F.col("rooms").alias("master_rooms"))
     joined = m.silver_metrics.join(h, "hotel_id")
     return (joined.where(~F.col("rooms_total").eqNullSafe(F.col("master_rooms")))
@@ -254,7 +271,7 @@ def capacity_mismatch_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_payload_report(spark: SparkSession, root: str, threshold: int = 1) -> DataFrame:
-    kept = model(spark, root, infer=False).silver_metrics
+    kept = model(spark, root).silver_metrics
     days_late = F.datediff(F.to_date(F.col(hotel.ARRIVAL_COLUMN)), F.col("metric_date"))
     return (kept.select("hotel_id", "metric_date", F.col(hotel.ARRIVAL_COLUMN).alias("landed_ts"),
                         days_late.cast("int").alias("days_late"))
@@ -262,7 +279,7 @@ def late_payload_report(spark: SparkSession, root: str, threshold: int = 1) -> D
 
 
 def revised_payload_impact(spark: SparkSession, root: str) -> DataFrame:
-    m = model(spark, root, infer=False)
+    m = model(spark, root)
     keys = hotel.METRIC_KEYS
     first = m.silver_metrics.select(*keys, "daily_revenue_eur", "rooms_occupied",
                                     "cancellations", "nps_score").alias("f")
@@ -287,7 +304,7 @@ def payload_coverage_gaps(spark: SparkSession, root: str, start: str = "2025-03-
                           end: str = "2025-06-30") -> DataFrame:
     """Hotel-days an active endpoint should have delivered but have no usable payload."""
     src = SourceTables(spark, root)
-    m = model(spark, root, infer=False)
+    m = model(spark, root)
     active = src.control_endpoints().where(F.col("active")).select("hotel_id").distinct()
     hotels = m.silver_hotels(check=False).select("hotel_id").join(active, "hotel_id")
     days = F.explode(F.sequence(F.lit(start).cast("date"), F.lit(end).cast("date")))

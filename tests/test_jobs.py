@@ -30,7 +30,7 @@ def test_stored_counts_equal_rule_report(spark, tables):
 
 
 def test_clustered_files_hold_disjoint_key_ranges(spark, tables, scratch):
-    res = jobs.model(spark, tables, infer=False).silver_reservations
+    res = jobs.model(spark, tables).silver_reservations
     out = f"{scratch}/res"
     jobs.write_table(res, out, cluster_by=["hotel_id", "check_in"], partitions=4)
     per_file = (spark.read.parquet(out).withColumn("f", F.input_file_name())
