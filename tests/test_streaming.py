@@ -111,3 +111,26 @@ def test_stream_dedup_keeps_state_across_runs(spark, scratch):
     out = spark.read.parquet(f"{scratch}/out")
     assert sorted(r["k"] for r in out.collect()) == ["a", "b", "c"]
     assert out.where(F.col("k") == "a").first()["v"] in (1, 2)
+
+
+def test_replayed_batch_after_a_crash_adds_nothing(spark, scratch):
+    """A batch whose output was written but whose commit was lost is replayed
+    on restart; its folder is overwritten, so no row is duplicated."""
+    from pyspark.sql import functions as F
+    from innsight.sources.landing import read_landing_dir
+    root = f"{scratch}/landing"
+    bronze = BronzeIngest(spark, root, f"{scratch}/bronze", f"{scratch}/ck/bronze")
+    silver = FirstWinsStream(spark, bronze, f"{scratch}/silver", f"{scratch}/ck/silver")
+    land(root, fixtures.LANDING_RUN1)
+    # The crash: batch 0 written by hand, nothing recorded in the checkpoint.
+    bronze.process(read_landing_dir(spark, root), 0)
+    bronze.run()
+    assert bronze.read().count() == len(fixtures.LANDING_RUN1) - 1
+    silver.process(bronze.read().withColumn("batch", F.lit(0)), 0)
+    silver.run()
+    once = silver.read().count()
+    land(root, fixtures.LANDING_RUN2)
+    bronze.run()
+    silver.run()
+    assert bronze.read().count() == len(fixtures.LANDING_RUN1)
+    assert silver.read().count() == once
