@@ -53,14 +53,25 @@ def bronze_path(spark: SparkSession, root: str) -> str:
 def stored_bronze(spark: SparkSession, root: str) -> DataFrame:
     """Typed bronze rows of the landing table in ``root``, parsed on first use.
 
-    One inference pass fixes the schema, one pass parses and writes the rows;
-    later jobs over the same input read the stored Parquet.
+    Each body is parsed once: the parse is a plain projection, persisted, and
+    schema inference and the typed write both read it. When the table comes
+    in fewer splits than the cluster has cores (e.g. one large row group),
+    rows are first spread round-robin so the parse runs on every core; a
+    projection, unlike a filter, is not pushed below that shuffle.
     """
     path = bronze_path(spark, root)
     if not path_exists(spark, f"{path}/_SUCCESS"):
         landing = SourceTables(spark, root).landed_payloads()
-        rows = hotel.bronze_stage(landing, hotel.payload_schema(landing), landing_root_of(root))
-        rows.write.mode("overwrite").parquet(path)
+        cores = spark.sparkContext.defaultParallelism
+        if landing.rdd.getNumPartitions() < cores:
+            landing = landing.repartition(cores)
+        parsed = payloads.with_parsed(landing).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            parsed.count()  # fill the cache before inference runs concurrent stages on it
+            rows = hotel.bronze_stage(parsed, hotel.payload_schema(parsed), landing_root_of(root))
+            rows.write.mode("overwrite").parquet(path)
+        finally:
+            parsed.unpersist()
     return spark.read.parquet(path)
 
 
