@@ -39,28 +39,35 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+# Optional sub-folder of the checkpoint root for everything this library
+# stores, settable at runtime (e.g. to keep one run's tables apart).
+STORAGE_PREFIX_CONF = "spark.innsight.storagePrefix"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder the library stores into.
 
-    Stream checkpoints, materialised stages and lineage cuts live below it, so
-    it must be storage every executor sees. It is read from the session; set
-    it with :func:`ensure_checkpoint_dir` only where it is unset.
+    It is ``spark.checkpoint.dir`` (or the SparkContext's checkpoint folder
+    when only that is set), which must be storage every executor sees, plus
+    the optional ``spark.innsight.storagePrefix`` sub-folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    return root.rstrip("/")
+    root = root.rstrip("/")
+    prefix = spark.conf.get(STORAGE_PREFIX_CONF, None)
+    return f"{root}/{prefix.strip('/')}" if prefix else root
 
 
 def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
-    """Use ``spark.checkpoint.dir`` when set, else set it to ``default``."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        spark.conf.set("spark.checkpoint.dir", default)
-        root = default
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    """Keep a configured checkpoint folder; where none is set, use ``default``.
+
+    ``spark.checkpoint.dir`` cannot change once the session runs, so an unset
+    one is supplied through the SparkContext's checkpoint folder.
+    """
+    if not spark.conf.get("spark.checkpoint.dir", None) and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(default)
+    return checkpoint_root(spark)
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
