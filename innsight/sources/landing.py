@@ -41,10 +41,16 @@ def _from_file_metadata(df: DataFrame, root: str) -> DataFrame:
 
 
 def read_landing_dir(spark: SparkSession, root: str) -> DataFrame:
-    """Every file below ``root``, at any depth, as a landing frame (batch)."""
-    raw = (spark.read.format("text").option("wholetext", "true")
-           .option("recursiveFileLookup", "true").load(root))
-    return _from_file_metadata(raw, root)
+    """Every file below ``root``, at any depth, as a landing frame (batch).
+
+    The folder tree is listed, and the small files packed into read tasks,
+    with :func:`innsight.session.small_file_settings`.
+    """
+    from innsight.session import small_file_settings
+    with small_file_settings(spark):
+        raw = (spark.read.format("text").option("wholetext", "true")
+               .option("recursiveFileLookup", "true").load(root))
+        return _from_file_metadata(raw, root)
 
 
 def stream_landing_dir(spark: SparkSession, root: str,
