@@ -123,12 +123,12 @@ SMALL_FILE_OPEN_COST = str(64 * 1024)
 
 @contextmanager
 def small_file_settings(spark: SparkSession):
-    """Session settings for streams over many small files, restored afterwards.
+    """Session settings for reading many small files, restored afterwards.
 
-    A file-stream batch names each new file explicitly, and Spark looks the
-    paths up again with up to one task per path (10,000 by default); the
-    lookup is capped at the cluster's core count. Small files are also packed
-    into fewer read tasks.
+    Listing a deep folder tree, or a file-stream batch that names each new
+    file, makes Spark look paths up with up to one task per path (10,000 by
+    default); the lookup is capped at the cluster's core count. Small files
+    are also packed into fewer read tasks.
     """
     settings = {LISTING_PARALLELISM: str(max(8, spark.sparkContext.defaultParallelism)),
                 OPEN_COST: SMALL_FILE_OPEN_COST}
