@@ -241,13 +241,16 @@ class HotelModel:
     ``landing`` is a landing frame (``file_path, body, landed_ts``).
     ``schema`` fixes the payload schema; by default it is inferred from the
     landing frame. ``bronze`` (a frame, or a function returning one) replaces
-    parsing the landing frame, e.g. with a stored bronze table. Frames are
-    built lazily; each property is a plan, not data.
+    parsing the landing frame, e.g. with a stored bronze table;
+    ``stored_reservations`` (a function returning a frame) likewise supplies
+    stored silver bookings. Frames are built lazily; each property is a plan,
+    not data.
     """
 
     def __init__(self, hotels: DataFrame, reservations: DataFrame, landing: DataFrame | None = None,
                  landing_root: str = "", schema: T.StructType | None = None,
-                 bronze: DataFrame | None = None, silver_metrics: DataFrame | None = None):
+                 bronze: DataFrame | None = None, silver_metrics: DataFrame | None = None,
+                 stored_reservations=None):
         self.hotels = hotels
         self.reservations = reservations
         self.landing = landing.select(*LANDING_COLUMNS) if landing is not None else None
@@ -255,6 +258,7 @@ class HotelModel:
         self._schema = schema
         self._bronze = bronze
         self._silver_metrics = silver_metrics
+        self._stored_reservations = stored_reservations
 
     @cached_property
     def schema(self) -> T.StructType:
@@ -285,6 +289,8 @@ class HotelModel:
 
     @cached_property
     def silver_reservations(self) -> DataFrame:
+        if self._stored_reservations is not None:
+            return self._stored_reservations()
         return RESERVATION_RULES.kept(self.silver_reservations_pre)
 
     @cached_property

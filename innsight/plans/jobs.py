@@ -43,7 +43,18 @@ def model(spark: SparkSession, root: str) -> HotelModel:
     """
     src = SourceTables(spark, root)
     return HotelModel(src.hotels(), src.reservations(), src.landed_payloads(),
-                      landing_root=landing_root_of(root), bronze=lambda: stored_bronze(spark, root))
+                      landing_root=landing_root_of(root), bronze=lambda: stored_bronze(spark, root),
+                      stored_reservations=lambda: stored_silver_reservations(spark, root))
+
+
+def stored_silver_reservations(spark: SparkSession, root: str) -> DataFrame:
+    """Silver bookings of the snapshot in ``root``, built and stored on first use."""
+    path = f"{checkpoint_root(spark)}/innsight-silver-reservations-{_fingerprint(spark, root, ['reservations'])}"
+    if not path_exists(spark, f"{path}/_quality/_SUCCESS"):
+        src = SourceTables(spark, root)
+        store_stage(spark, hotel.silver_reservations_stage(src.reservations()), RESERVATION_RULES,
+                    path, ["hotel_id", "check_in"])
+    return spark.read.parquet(path)
 
 
 def bronze_path(spark: SparkSession, root: str) -> str:
