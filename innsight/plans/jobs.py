@@ -47,9 +47,13 @@ def model(spark: SparkSession, root: str) -> HotelModel:
                       stored_reservations=lambda: stored_silver_reservations(spark, root))
 
 
+def silver_reservations_path(spark: SparkSession, root: str) -> str:
+    return f"{checkpoint_root(spark)}/innsight-silver-reservations-{_fingerprint(spark, root, ['reservations'])}"
+
+
 def stored_silver_reservations(spark: SparkSession, root: str) -> DataFrame:
     """Silver bookings of the snapshot in ``root``, built and stored on first use."""
-    path = f"{checkpoint_root(spark)}/innsight-silver-reservations-{_fingerprint(spark, root, ['reservations'])}"
+    path = silver_reservations_path(spark, root)
     if not path_exists(spark, f"{path}/_quality/_SUCCESS"):
         src = SourceTables(spark, root)
         store_stage(spark, hotel.silver_reservations_stage(src.reservations()), RESERVATION_RULES,
@@ -180,7 +184,24 @@ def silver_metrics_latest_wins(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------------ quality
 def quality_rule_report(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).rule_report()
+    """Violations of every rule of every stage in one full run.
+
+    Bookings and gold report the counts stored with their tables, taken in
+    the same pass that decided which rows those tables keep; the hotel master
+    and the first-wins metrics are counted here (fail rules are counted, not
+    raised).
+    """
+    from innsight.operators.quality import union_all
+    from innsight.plans.hotel import METRIC_RULES
+    m = model(spark, root)
+    stored_silver_reservations(spark, root)
+    stored_gold(spark, root)
+    return union_all([
+        HOTEL_RULES.violation_counts(m.silver_hotels_pre),
+        read_counts(spark, silver_reservations_path(spark, root)),
+        METRIC_RULES.violation_counts(m.silver_metrics_pre),
+        read_counts(spark, gold_path(spark, root)),
+    ])
 
 
 def quality_quarantine(spark: SparkSession, root: str) -> DataFrame:

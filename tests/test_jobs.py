@@ -20,8 +20,9 @@ def test_stored_counts_equal_rule_report(spark, tables):
     path = jobs.gold_path(spark, tables)
     jobs.build_gold(spark, tables, path)
     stored = {r["rule"]: r["violations"] for r in jobs.read_counts(spark, path).collect()}
+    # An independent recount over the stage frames, not the stored counts.
     report = {r["rule"]: r["violations"] for r in
-              jobs.quality_rule_report(spark, tables).where("stage = 'gold_hotel_daily_kpis'").collect()}
+              jobs.model(spark, tables).rule_report().where("stage = 'gold_hotel_daily_kpis'").collect()}
     assert stored == report
     meta = table_metadata(spark, path)
     assert meta["properties"] == {"quality": "gold"} and meta["comment"]
