@@ -11,6 +11,7 @@ report after that scans only the gold columns it needs.
 from __future__ import annotations
 
 import hashlib
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,9 +91,25 @@ def stored_bronze(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+@lru_cache(maxsize=1)
+def _code_version() -> str:
+    """A hash of the modules that define the stored stages, so tables built by
+    other code are never reused."""
+    import innsight
+    from innsight.functions import kpi
+    from innsight.operators import dedup, quality
+    from innsight.sources import payloads
+    digest = hashlib.sha1(innsight.__version__.encode())
+    for module in (hotel, kpi, dedup, quality, payloads):
+        with open(module.__file__, "rb") as fh:
+            digest.update(fh.read())
+    return digest.hexdigest()[:12]
+
+
 def _fingerprint(spark: SparkSession, root: str, names: list[str]) -> str:
-    """A key for the current contents of the input tables ``names`` in ``root``."""
-    parts = [root.rstrip("/")]
+    """A key for the current contents of the input tables ``names`` in ``root``
+    and the code that builds from them."""
+    parts = [root.rstrip("/"), _code_version()]
     for name in names:
         parts.append(f"{name}:{path_status(spark, f'{root.rstrip(chr(47))}/{name}.parquet')}")
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
