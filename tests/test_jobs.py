@@ -61,3 +61,19 @@ def test_snapshot_load_replaces_rows(spark, tables, scratch):
     src = jobs.SourceTables(spark, tables)
     assert first == {n: src.read(n).count() for n in first}
     assert spark.read.parquet(f"{out}/reservations").schema == src.read("reservations").schema
+
+
+def test_daily_fanout_lands_one_file_per_ok_request(spark, tables, scratch):
+    from innsight.sources.landing import read_landing_dir
+    root = f"{scratch}/landing"
+    report = jobs.daily_metrics_fanout(spark, tables, landing_root=root).collect()
+    ok = {r["landed_path"]: r for r in report if r["outcome"] == "ok"}
+    assert all(r["landed_path"] is None for r in report if r["outcome"] != "ok")
+    files = {r["file_path"]: r["body"] for r in read_landing_dir(spark, root).collect()}
+    assert set(files) == set(ok)
+    fetched = {(r["endpoint_url"], r["request_date"]): r["body"]
+               for r in jobs.endpoint_fanout_fetch(spark, tables).collect() if r["outcome"] == "ok"}
+    for path, row in ok.items():
+        assert files[path] == fetched[(row["endpoint_url"], row["request_date"])]
+        assert path.startswith(f"hotel_id={row['hotel_id']}/year={row['request_date']:%Y}/"
+                               f"month={row['request_date']:%m}/day={row['request_date']:%d}/")
