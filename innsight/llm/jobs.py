@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from innsight.llm import bpe, fuzzy, lines, mixing, near_duplicates, token_counts, token_files
+from innsight.llm import bpe, fuzzy, lines, mixing, near_duplicates, repeats, token_counts, token_files
 from innsight.session import scratch_dir
 
 
@@ -56,3 +56,8 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words of each document a weighted mix of sources takes."""
     return mixing.mix_sources(_table(spark, root, "documents")).rows.select(
         "doc_id", "size", "source_size", "target", "taken")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What remains of every document without the passages that earlier ones have."""
+    return repeats.remove_repeats(_table(spark, root, "documents")).drop("kept")

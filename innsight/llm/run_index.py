@@ -42,15 +42,44 @@ class WindowHash:
         return mixed((self.sums[ends] - self.sums[starts]) * self.inverse[starts] + (ends - starts).astype(np.uint64))
 
 
-def _dense(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order of ``keys`` (equal ones as they stand) and their dense ranks from 1."""
-    order = np.argsort(keys, kind="stable")
-    ranked = keys[order]
-    ranks = np.empty(len(keys), np.int64)
-    ranks[order] = np.cumsum(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
+_BITS = 21  # two ranks and a position of this many bits fit one number
+
+
+def _sorted(high: np.ndarray, low: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order of the pairs (high, low), equal ones as they stand, and their dense ranks from 1.
+
+    Sorting numbers that carry their own position is several times faster than
+    sorting positions, so this is done wherever they fit.
+    """
+    n = len(high)
+    if n < 1 << _BITS:
+        packed = np.sort((high << 2 * _BITS) | (low << _BITS) | np.arange(n))
+        order, keys = packed & ((1 << _BITS) - 1), packed >> _BITS
+    else:
+        order = np.lexsort((low, high))
+        keys = high[order] * (n + 1) + low[order]
+    ranks = np.empty(n, np.int64)
+    ranks[order] = np.cumsum(np.concatenate([[True], keys[1:] != keys[:-1]]))
     return order, ranks
 
 
+class Marks:
+    """A bitmap of marked rows that tells how many marks lie up to a row."""
+
+    def __init__(self, marked: np.ndarray):
+        words = np.zeros((len(marked) + 63) // 64, np.uint64)
+        packed = np.packbits(marked, bitorder="little")
+        words.view(np.uint8)[:len(packed)] = packed
+        self.words, counts = words, np.bitwise_count(words)
+        self.before = np.cumsum(counts, dtype=np.int64) - counts
+
+    def last(self, rows: np.ndarray) -> np.ndarray:
+        """The number, from 0, of the last mark at or above each row."""
+        word = rows >> 6
+        upto = self.words[word] << (63 - (rows & 63)).astype(np.uint64)
+        return self.before[word] + np.bitwise_count(upto) - 1
+
+
 class RunIndex:
     """``data`` holds the pieces one after the other, ``sizes`` their lengths, ``owners`` ascending numbers."""
 
@@ -65,33 +94,32 @@ class RunIndex:
         text[:len(piece)][body] = data.astype(np.uint64) + np.uint64(1)
         place, end = np.arange(len(piece)), ends[piece]
 
-        keys = np.zeros(len(piece), np.uint64)
-        for ahead in range(7):
-            symbol = text[ahead:len(piece) + ahead]
-            keys = (keys << np.uint64(9)) | np.where(place + ahead < end, symbol, np.uint64(0))
-        order, ranks = _dense(keys)
-        known = 7
+        symbols = [np.where(place + ahead < end, text[ahead:len(piece) + ahead], np.uint64(0)).astype(np.int64)
+                   for ahead in range(4)]
+        order, ranks = _sorted((symbols[0] << 9) | symbols[1], (symbols[2] << 9) | symbols[3])
+        known = 4
         while known <= int(sizes.max(initial=0)):
-            order, ranks = _dense(ranks * (len(piece) + 1) + np.where(
-                place + known < end, ranks[np.minimum(place + known, end)], 0))
+            ahead = place + known
+            order, ranks = _sorted(ranks, np.where(ahead < end, ranks[np.minimum(ahead, end)], 0))
             known *= 2
 
         before = np.where(order > 0, text[order - 1], np.uint64(0))
-        heads = np.flatnonzero(np.concatenate([[True], before[1:] != before[:-1]]))
+        new_run = np.concatenate([[True], before[1:] != before[:-1]])
+        heads = np.flatnonzero(new_run)
         lengths = np.diff(np.append(heads, len(piece)))
         by_symbol = np.argsort(before[heads], kind="stable")
         maps = np.empty(len(heads), np.int64)
         maps[by_symbol] = np.cumsum(lengths[by_symbol]) - lengths[by_symbol]
-        self.run_starts, self.run_maps = heads, maps
+        self.runs, self.shift = Marks(new_run), maps - heads
 
         window = np.zeros(len(piece), np.uint64)
         hashes = WindowHash(text[:len(piece)].astype(np.uint16)).windows(width)
         window[:len(hashes)] = hashes
         sorted_windows, long = window[order], (end - place >= width)[order]
         new = np.concatenate([[True], (sorted_windows[1:] != sorted_windows[:-1]) | ~long[1:] | ~long[:-1]])
-        self.interval_starts = np.flatnonzero(new)
-        first = np.minimum.reduceat(owners[piece[order]], self.interval_starts)
-        self.interval_owner = np.where(long[self.interval_starts], first, np.iinfo(np.int64).max)
+        starts = np.flatnonzero(new)
+        first = np.minimum.reduceat(owners[piece[order]], starts)
+        self.intervals, self.first_owner = Marks(new), np.where(long[starts], first, np.iinfo(np.int64).max)
 
     def seen_before(self) -> tuple[np.ndarray, np.ndarray]:
         """Pieces and offsets whose next ``width`` bytes also start in a piece of a smaller owner."""
@@ -103,11 +131,9 @@ class RunIndex:
         for step in range(int(self.sizes.max(initial=0))):
             active = int(np.searchsorted(-left, -step, side="left"))  # pieces longer than ``step``
             rows = rows[:active]
-            run = np.searchsorted(self.run_starts, rows, side="right") - 1
-            rows = self.run_maps[run] + rows - self.run_starts[run]
-            interval = np.searchsorted(self.interval_starts, rows, side="right") - 1
+            rows = rows + self.shift[self.runs.last(rows)]
             own = longest_first[:active]
-            hit = np.flatnonzero(self.interval_owner[interval] < self.owners[own])
+            hit = np.flatnonzero(self.first_owner[self.intervals.last(rows)] < self.owners[own])
             pieces.append(own[hit])
             offsets.append(self.sizes[own[hit]] - step - 1)
         if not pieces:
