@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from innsight.llm import bpe, fuzzy, lines, mixing, near_duplicates, repeats, token_counts, token_files
+from innsight.llm import bpe, fuzzy, language, lines, mixing, near_duplicates, neighbours, repeats, token_counts, token_files
 from innsight.session import scratch_dir
 
 
@@ -61,3 +61,14 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What remains of every document without the passages that earlier ones have."""
     return repeats.remove_repeats(_table(spark, root, "documents")).drop("kept")
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, by a model learned from three quarters of the labelled ones."""
+    docs = _table(spark, root, "documents")
+    return language.identify_languages(docs, language.train(language.training_rows(docs)))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    return neighbours.nearest_vectors(_table(spark, root, "embeddings"))
