@@ -20,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from innsight.llm.words import StretchCache, stretches
 
@@ -200,14 +201,14 @@ def training_rows(docs: DataFrame, per_language: int = 250, chars: int = 700) ->
     return sorted(tuple(r) for r in rows.collect())
 
 
-def identify_languages(docs: DataFrame, model: Model, slice_chars: int = 10_000_000) -> DataFrame:
-    """Per row of ``docs``: doc_id, held_out, lang_pred and score (0 to 1).
+def with_language(docs: DataFrame, model: Model, slice_chars: int = 10_000_000) -> DataFrame:
+    """``docs`` with lang_pred and score (0 to 1); columns of these names are replaced.
 
     Only ``text`` is looked at. Null texts and texts without a letter get
-    ``und`` and 0, as does everything if the model knows no language. Repeated
-    rows are kept; other columns are ignored.
+    ``und`` and 0, as does everything if the model knows no language.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # size set by the feature table
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # its size is that of the feature table
+    docs = docs.drop("lang_pred", "score")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labeller = _labeller(shared)
@@ -219,11 +220,17 @@ def identify_languages(docs: DataFrame, model: Model, slice_chars: int = 10_000_
             found = [labeller.documents(texts[a:b]) for a, b in zip(cuts, cuts[1:])]
             names, scores = ([x for part in found for x in part[i]] for i in (0, 1))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["held_out"], pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                names=["doc_id", "held_out", "lang_pred", "score"])
+                [*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())],
+                names=[*batch.schema.names, "lang_pred", "score"])
 
-    return docs.select("doc_id", held_out().alias("held_out"), "text").mapInArrow(
-        run, "doc_id long, held_out boolean, lang_pred string, score double")
+    schema = StructType([*docs.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    return docs.mapInArrow(run, schema)
+
+
+def identify_languages(docs: DataFrame, model: Model) -> DataFrame:
+    """Per row of ``docs``: doc_id, held_out, lang_pred and score, as :func:`with_language` gives them."""
+    rows = docs.select("doc_id", held_out().alias("held_out"), "text")
+    return with_language(rows, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
 @lru_cache(maxsize=1)

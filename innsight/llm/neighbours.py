@@ -117,7 +117,7 @@ def _planes(units: DataFrame, count: int, tables: int, block: int) -> DataFrame:
         F.xxhash64("side", F.pmod(F.xxhash64("node", "side"), "parts")).alias("block"), "node", "unit")
 
 
-def neighbour_graph(units: DataFrame, neighbours: int = 24, tables: int = 16, block: int = 400, rounds: int = 3) -> DataFrame:
+def neighbour_graph(units: DataFrame, neighbours: int = 24, tables: int = 16, block: int = 400, rounds: int = 2) -> DataFrame:
     """NN-descent over (node, unit): each node's nearest nodes with scores, best first."""
     graph = stored(_merged(_compared(_planes(units, units.count(), tables, block), neighbours), neighbours), "graph")
     for _ in range(rounds):
@@ -154,7 +154,7 @@ def _expanded(frontier: DataFrame, adjacency: DataFrame) -> DataFrame:
     return frontier.join(adjacency, "node").select("query", "target", "near").mapInArrow(run, _LISTS)
 
 
-def search(graph: DataFrame, units: DataFrame, queries: DataFrame, beam: int = 192, most_rounds: int = 12) -> DataFrame:
+def search(graph: DataFrame, units: DataFrame, queries: DataFrame, beam: int = 160, most_rounds: int = 12) -> DataFrame:
     """Greedy search from each queried node: columns node, ids and scores of the ``beam`` nearest found.
 
     Every round expands those of a query's ``beam`` nearest that are not
