@@ -34,8 +34,8 @@ from innsight.llm.run_index import RunIndex, WindowHash
 from innsight.llm.storage import stored
 
 STRETCH = 20
-SLICE_BYTES = 4 << 20
-GROUP_BYTES = 96 << 20
+SLICE_BYTES = 3 << 20
+GROUP_BYTES = 3 << 20  # of text per group; an index takes about a hundred times a group's repeated text
 _NULL_ID = np.iinfo(np.int64).min  # null ids come first
 
 
@@ -244,7 +244,7 @@ def remove_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
     slices = stored(_slices(docs), "slices")
     # Groups grow in number with the corpus, so that each fits a task.
     size = slices.agg(F.count("*")).first()[0] * SLICE_BYTES
-    groups = max(8, 4 * size // GROUP_BYTES)
+    groups = max(8, size // GROUP_BYTES)
     seen = _windows_seen(slices, _repeated_names(slices, groups, width), groups, width)
     by_slice = seen.groupBy("slice").agg(F.collect_list("runs").alias("runs"))
 
