@@ -35,7 +35,8 @@ from innsight.llm.storage import stored
 
 STRETCH = 20
 SLICE_BYTES = 3 << 20
-GROUP_BYTES = 3 << 20  # of text per group; an index takes about a hundred times a group's repeated text
+GROUP_BYTES = 8 << 20  # of text per group
+SHARES = 64  # a group is indexed share by share, which keeps an index small and fast
 _NULL_ID = np.iinfo(np.int64).min  # null ids come first
 
 
@@ -183,7 +184,8 @@ def _windows_seen(slices: DataFrame, repeated: DataFrame, groups: int, width: in
                 for group, own in _by_group(_group(names[fresh], groups)):
                     own = fresh[own]
                     lengths = last[own] - first[own] + width - 1
-                    rows.append((group, row["slice"], _pack(doc[own], first[own], lengths,
+                    share = (names[own] % np.uint64(SHARES)).astype(np.uint8)
+                    rows.append((group, row["slice"], _pack(doc[own], first[own], lengths, share,
                                                             data[_ranges(first[own], lengths)])))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()),
@@ -191,7 +193,7 @@ def _windows_seen(slices: DataFrame, repeated: DataFrame, groups: int, width: in
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group, rows in by_key(batches, "group"):
-            found = [(r["slice"], r["pieces"]) for r in rows] if group < 0 else _matches(rows, width)
+            found = [(r["slice"], r["pieces"]) for r in rows] if group < 0 else list(_matches(rows, width))
             yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], kind) for i, kind in
                                               enumerate((pa.int64(), pa.binary()))], names=["slice", "runs"])
 
@@ -199,11 +201,21 @@ def _windows_seen(slices: DataFrame, repeated: DataFrame, groups: int, width: in
             .repartition("group").sortWithinPartitions("group").mapInArrow(match, "slice long, runs binary"))
 
 
-def _matches(rows: list[dict], width: int) -> list[tuple[int, bytes]]:
+def _matches(rows: list[dict], width: int) -> Iterator[tuple[int, bytes]]:
     """The windows of one group's pieces that an earlier document has, by slice."""
-    parts = [_unpack(row["pieces"], np.int64, np.int64, np.int64, np.uint8) for row in rows]
-    doc, first, sizes, data = (np.concatenate(x) for x in zip(*parts))
-    part = np.repeat(np.arange(len(rows)), [len(p[0]) for p in parts])
+    parts = [_unpack(row["pieces"], np.int64, np.int64, np.int64, np.uint8, np.uint8) for row in rows]
+    source = np.repeat(np.arange(len(rows)), [len(p[0]) for p in parts])
+    doc, first, sizes, share, data = (np.concatenate(x) for x in zip(*parts))
+    at = np.cumsum(sizes) - sizes
+    for _, own in _by_group(share):
+        piece, start, length = _seen(doc[own], sizes[own], data[_ranges(at[own], sizes[own])], width)
+        piece = own[piece]
+        for number, found in _by_group(source[piece]):
+            yield rows[number]["slice"], _pack(first[piece[found]] + start[found], length[found])
+
+
+def _seen(doc: np.ndarray, sizes: np.ndarray, data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows that a piece of an earlier document has: piece, offset in it, number of windows."""
     ends = np.cumsum(sizes)
     content = WindowHash(data).stretches(ends - sizes, ends)
     order = np.lexsort((doc, content))
@@ -215,19 +227,22 @@ def _matches(rows: list[dict], width: int) -> list[tuple[int, bytes]]:
     distinct = order[new][np.argsort(doc[order[new]], kind="stable")]
     index = RunIndex(data[_ranges((ends - sizes)[distinct], sizes[distinct])], sizes[distinct], doc[distinct], width)
     piece, offset = index.seen_before()
-    by_piece = np.argsort(piece, kind="stable")
-    offset, hits = offset[by_piece], np.bincount(piece, minlength=len(distinct))
-    hit_starts = np.cumsum(hits) - hits
+    by_place = np.lexsort((offset, piece))
+    piece, offset = piece[by_place], offset[by_place]
+    runs = np.flatnonzero(np.concatenate([[True], (piece[1:] != piece[:-1]) | (offset[1:] != offset[:-1] + 1)])[:len(piece)])
+    lengths = np.diff(np.append(runs, len(piece)))
+    piece, offset = piece[runs], offset[runs]
+
+    # Copies in the leader's own document share its runs; later documents' copies are seen whole.
     number = np.zeros(len(doc), np.int64)
     number[distinct] = np.arange(len(distinct))
-    number = number[leader]
-
-    same = np.flatnonzero(~later)  # copies in the leader's own document share its windows
-    counts = hits[number[same]]
-    starts = np.concatenate([first[later], np.repeat(first[same], counts) + offset[_ranges(hit_starts[number[same]], counts)]])
-    lengths = np.concatenate([sizes[later] - width + 1, np.ones(counts.sum(), np.int64)])
-    owner = np.concatenate([part[later], np.repeat(part[same], counts)])
-    return [(rows[p]["slice"], _pack(starts[own], lengths[own])) for p, own in _by_group(owner)]
+    counts = np.bincount(piece, minlength=len(distinct))
+    same, whole = np.flatnonzero(~later), np.flatnonzero(later)
+    own = number[leader[same]]
+    shared = _ranges((np.cumsum(counts) - counts)[own], counts[own])
+    return (np.concatenate([whole, np.repeat(same, counts[own])]),
+            np.concatenate([np.zeros(len(whole), np.int64), offset[shared]]),
+            np.concatenate([sizes[whole] - width + 1, lengths[shared]]))
 
 
 def remove_repeats(docs: DataFrame, width: int = 50) -> DataFrame:
