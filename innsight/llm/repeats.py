@@ -34,9 +34,9 @@ from innsight.llm.run_index import RunIndex, WindowHash
 from innsight.llm.storage import stored
 
 STRETCH = 20
-SLICE_BYTES = 3 << 20
-GROUP_BYTES = 8 << 20  # of text per group
-SHARES = 64  # a group is indexed share by share, which keeps an index small and fast
+SLICE_BYTES = 2 << 20
+GROUP_BYTES = 4 << 20  # of text per group
+SHARES = 8  # a group is indexed share by share, which keeps an index small and fast
 _NULL_ID = np.iinfo(np.int64).min  # null ids come first
 
 

@@ -19,10 +19,16 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2 ** 64))
 
 
+_known: dict[int, np.ndarray] = {}
+
+
 def _powers(base: np.uint64, n: int) -> np.ndarray:
-    out = np.full(n + 1, base)
-    out[0] = 1
-    return np.cumprod(out, dtype=np.uint64)
+    """The powers 0 to ``n`` of ``base``, kept for the next call."""
+    if len(found := _known.get(int(base), _BASE[None])) <= n:
+        found = np.full(n + n // 4 + 2, base)
+        found[0] = 1
+        _known[int(base)] = found = np.cumprod(found, dtype=np.uint64)
+    return found[:n + 1]
 
 
 class WindowHash:
@@ -88,16 +94,22 @@ class RunIndex:
         pieces = len(sizes)
         piece = np.repeat(np.arange(pieces), sizes + 1)
         ends = np.cumsum(sizes + 1) - 1  # each piece is followed by an end mark, symbol 0
-        text = np.zeros(len(piece) + 8, np.uint64)
+        text = np.zeros(len(piece) + _BITS * 2, np.uint64)
         body = np.ones(len(piece), bool)
         body[ends] = False
         text[:len(piece)][body] = data.astype(np.uint64) + np.uint64(1)
         place, end = np.arange(len(piece)), ends[piece]
 
-        symbols = [np.where(place + ahead < end, text[ahead:len(piece) + ahead], np.uint64(0)).astype(np.int64)
-                   for ahead in range(4)]
-        order, ranks = _sorted((symbols[0] << 9) | symbols[1], (symbols[2] << 9) | symbols[3])
-        known = 4
+        # Few different bytes occur, so several fit into the first sort.
+        dense = np.cumsum(np.bincount(text.astype(np.int64), minlength=257) > 0) - 1
+        letters, bits = dense[text.astype(np.int64)], int(dense[-1]).bit_length()
+        half = _BITS // bits
+        packed = [np.zeros(len(piece), np.int64) for _ in range(2)]
+        for ahead in range(2 * half):
+            packed[ahead // half] <<= bits
+            packed[ahead // half] |= np.where(place + ahead < end, letters[ahead:len(piece) + ahead], 0)
+        order, ranks = _sorted(*packed)
+        known = 2 * half
         while known <= int(sizes.max(initial=0)):
             ahead = place + known
             order, ranks = _sorted(ranks, np.where(ahead < end, ranks[np.minimum(ahead, end)], 0))
