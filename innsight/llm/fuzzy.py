@@ -81,8 +81,8 @@ def likeness(a: Column, b: Column) -> Column:
     common = F.greatest(level_a, level_b)
     one, two = F.get(a, common - level_a + 1), F.get(b, common - level_b + 1)
     longest = F.greatest(F.length(one), F.length(two))
-    return (F.when(longest == 0, 1.0).when(longest > 0, 1 - F.levenshtein(one, two) / longest)
-            .otherwise(0.0))
+    return (F.when(one.isNull() | two.isNull(), 0.0).when(longest == 0, 1.0)
+            .otherwise(1 - F.levenshtein(one, two) / longest))
 
 
 def splice(text: str, following: str) -> str:

@@ -168,10 +168,12 @@ class Labeller:
 
     def documents(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """Language and score of each text; the score is the expected share of its words."""
-        found, sizes = self.words(texts)
         names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
+        if not self.model.languages:
+            return names, scores
+        found, sizes = self.words(texts)
         known = np.flatnonzero(sizes)
-        if len(known) and self.model.languages:
+        if len(known):
             sums = np.add.reduceat(found.astype(float), (np.cumsum(sizes) - sizes)[known]) / sizes[known, None]
             for i, best, share in zip(known, sums.argmax(axis=1), sums.max(axis=1)):
                 names[i], scores[i] = self.model.languages[best], float(min(share, 1.0))

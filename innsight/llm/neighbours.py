@@ -104,7 +104,7 @@ def _planes(units: DataFrame, count: int, tables: int, block: int) -> DataFrame:
         for batch in batches:
             values = np.frombuffer(b"".join(batch["unit"].to_pylist()), np.float16).reshape(batch.num_rows, -1)
             planes = np.random.default_rng(11).standard_normal((values.shape[1], tables * bits), np.float32)
-            sides = (values.astype(np.float32) @ planes > 0).reshape(-1, tables, bits)
+            sides = (values.astype(np.float32) @ planes > 0).reshape(len(values), tables, bits)
             codes = (sides << np.arange(bits)).sum(axis=2, dtype=np.int64) + (np.arange(tables) << 40)
             yield pa.RecordBatch.from_arrays([batch["node"], batch["unit"], pa.array(list(codes), pa.list_(pa.int64()))],
                                              names=["node", "unit", "blocks"])
