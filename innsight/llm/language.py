@@ -139,7 +139,7 @@ class Labeller:
     def __init__(self, model: Model):
         self.model, self.table, self.used = model, np.empty((1024, len(model.languages)), np.float32), 0
         self.transitions = np.exp(model.transitions).astype(np.float32)
-        self.rows = StretchCache(self._score, limit=1_500_000)
+        self.rows = StretchCache(self._score, limit=1_000_000)
 
     def _score(self, words: list[str]) -> list[int]:
         """A row of exponentiated scores for each word, -1 for words without letters."""
@@ -203,7 +203,7 @@ def training_rows(docs: DataFrame, per_language: int = 250, chars: int = 700) ->
     return sorted(tuple(r) for r in rows.collect())
 
 
-def with_language(docs: DataFrame, model: Model, slice_chars: int = 10_000_000) -> DataFrame:
+def with_language(docs: DataFrame, model: Model, slice_chars: int = 6_000_000) -> DataFrame:
     """``docs`` with lang_pred and score (0 to 1); columns of these names are replaced.
 
     Only ``text`` is looked at. Null texts and texts without a letter get

@@ -34,6 +34,7 @@ from innsight.llm.run_index import RunIndex, WindowHash
 from innsight.llm.storage import stored
 
 STRETCH = 20
+RUN_WINDOWS = 64
 SLICE_BYTES = 2 << 20
 GROUP_BYTES = 4 << 20  # of text per group
 SHARES = 8  # a group is indexed share by share, which keeps an index small and fast
@@ -101,7 +102,11 @@ def _named_runs(sizes: np.ndarray, data: np.ndarray, width: int) -> tuple[np.nda
     bounds = np.flatnonzero(change)
     first, last = bounds[:-1], bounds[1:]
     kept = inside[first]
-    return first[kept], last[kept], names[first[kept]]
+    first, last = first[kept], last[kept]
+    # Text that repeats itself can keep one name for long; short runs keep an index shallow.
+    parts = -(-(last - first) // RUN_WINDOWS)
+    start = np.repeat(first, parts) + RUN_WINDOWS * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
+    return start, np.minimum(start + RUN_WINDOWS, np.repeat(last, parts)), names[start]
 
 
 def _group(names: np.ndarray, groups: int) -> np.ndarray:
