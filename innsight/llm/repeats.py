@@ -35,20 +35,21 @@ from innsight.llm.storage import stored
 
 STRETCH = 20
 RUN_WINDOWS = 64
-SLICE_BYTES = 2 << 20
-GROUP_BYTES = 4 << 20  # of text per group
-SHARES = 8  # a group is indexed share by share, which keeps an index small and fast
+SLICE_BYTES = 1 << 20
+GROUP_BYTES = 8 << 20  # of text per group
+SHARES = 16  # a group is indexed share by share, which keeps an index small and fast
+_SQUEEZE, _EXPAND = zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
 _NULL_ID = np.iinfo(np.int64).min  # null ids come first
 
 
 def _pack(*arrays: np.ndarray) -> bytes:
     """Compressed arrays, each with its length in front."""
     parts = [part for a in arrays for part in (np.int64(a.nbytes).tobytes(), a.tobytes())]
-    return zstandard.ZstdCompressor(level=1).compress(b"".join(parts))
+    return _SQUEEZE.compress(b"".join(parts))
 
 
 def _unpack(blob: bytes, *types: type) -> list[np.ndarray]:
-    data, at, out = zstandard.ZstdDecompressor().decompress(blob), 0, []
+    data, at, out = _EXPAND.decompress(blob), 0, []
     for kind in types:
         size = int(np.frombuffer(data, np.int64, 1, at)[0])
         out.append(np.frombuffer(data, kind, size // np.dtype(kind).itemsize, at + 8))
@@ -212,11 +213,13 @@ def _matches(rows: list[dict], width: int) -> Iterator[tuple[int, bytes]]:
     source = np.repeat(np.arange(len(rows)), [len(p[0]) for p in parts])
     doc, first, sizes, share, data = (np.concatenate(x) for x in zip(*parts))
     at = np.cumsum(sizes) - sizes
+    found = []
     for _, own in _by_group(share):
         piece, start, length = _seen(doc[own], sizes[own], data[_ranges(at[own], sizes[own])], width)
-        piece = own[piece]
-        for number, found in _by_group(source[piece]):
-            yield rows[number]["slice"], _pack(first[piece[found]] + start[found], length[found])
+        found.append((source[own[piece]], first[own[piece]] + start, length))
+    origin, start, length = (np.concatenate(x) for x in zip(*found))
+    for number, own in _by_group(origin):
+        yield rows[number]["slice"], _pack(start[own], length[own])
 
 
 def _seen(doc: np.ndarray, sizes: np.ndarray, data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
