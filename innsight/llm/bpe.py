@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
-from functools import lru_cache
 from struct import pack
 
 import numpy as np
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models
 
-from innsight.llm.words import Splitter, StretchCache, read_spec, slices
+from innsight.llm.words import Splitter, StretchCache, held, read_spec, slices
 
 
 class TreeEncoder:
@@ -103,10 +102,9 @@ class Codec:
         return decoder.decode(tokens) if decoder else " ".join(tokens)
 
 
-@lru_cache(maxsize=1)
 def codec_for(spec: str, piece: int = 512) -> Codec:
     """One codec per worker process, whose caches serve all its tasks."""
-    return Codec(spec, piece)
+    return held(("codec", spec, piece), lambda: Codec(spec, piece))
 
 
 ENCODED = "doc_id long, ids binary, text string"

@@ -14,7 +14,6 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from innsight.llm.words import StretchCache, stretches
+from innsight.llm.words import StretchCache, held, stretches
 
 UNKNOWN = "und"
 
@@ -139,7 +138,7 @@ class Labeller:
     def __init__(self, model: Model):
         self.model, self.table, self.used = model, np.empty((1024, len(model.languages)), np.float32), 0
         self.transitions = np.exp(model.transitions).astype(np.float32)
-        self.rows = StretchCache(self._score, limit=1_000_000)
+        self.rows = StretchCache(self._score, limit=600_000)
 
     def _score(self, words: list[str]) -> list[int]:
         """A row of exponentiated scores for each word, -1 for words without letters."""
@@ -213,7 +212,7 @@ def with_language(docs: DataFrame, model: Model, slice_chars: int = 6_000_000) -
     docs = docs.drop("lang_pred", "score")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        labeller = _labeller(shared)
+        labeller = held(("labeller", shared), lambda: Labeller(shared.value))
         for batch in batches:
             texts = batch["text"].to_pylist()
             # Slices of similar work, of at least one text each.
@@ -233,8 +232,3 @@ def identify_languages(docs: DataFrame, model: Model) -> DataFrame:
     """Per row of ``docs``: doc_id, held_out, lang_pred and score, as :func:`with_language` gives them."""
     rows = docs.select("doc_id", held_out().alias("held_out"), "text")
     return with_language(rows, model).select("doc_id", "held_out", "lang_pred", "score")
-
-
-@lru_cache(maxsize=1)
-def _labeller(shared) -> Labeller:
-    return Labeller(shared.value)

@@ -11,7 +11,6 @@ one task's work, so no task holds more than two parts.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +21,11 @@ from xxhash import xxh3_64_intdigest
 from innsight.llm.components import connected_components
 from innsight.llm.dart_minhash import mixed, signatures
 from innsight.llm.storage import stored
-from innsight.llm.words import StretchCache, slices
+from innsight.llm.words import StretchCache, held, slices
 
 
-@lru_cache(maxsize=1)
 def _word_hashes() -> StretchCache:
-    return StretchCache(lambda words: [xxh3_64_intdigest(w) for w in words])
+    return held(("word hashes",), lambda: StretchCache(lambda words: [xxh3_64_intdigest(w) for w in words], 500_000))
 
 
 def shingles(texts: list[str | None], width: int = 5) -> tuple[np.ndarray, np.ndarray]:

@@ -16,7 +16,7 @@ from heapq import heapify, heappop, heappush
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from innsight.llm.words import Splitter, StretchCache, read_spec, slices
+from innsight.llm.words import Splitter, StretchCache, held, read_spec, slices
 
 
 class MergeCounter:
@@ -53,9 +53,8 @@ class MergeCounter:
         return n - merges
 
 
-@lru_cache(maxsize=1)
 def counter_for(spec: str) -> StretchCache:
-    """Token counts per stretch, one cache per worker process."""
+    """Token counts per stretch."""
     splitter, merges = Splitter(spec), MergeCounter(spec)
     units = lru_cache(maxsize=1_000_000)(merges.count)
     return StretchCache(lambda parts: [
@@ -73,7 +72,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048) -> DataFram
     spec = read_spec(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        units = counter_for(spec)
+        units = held(("counts", spec), lambda: counter_for(spec))
         for batch in batches:
             for rows in slices(list(zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()))):
                 counts = [sum(found) for found in units.look_up([text for _, text in rows])]

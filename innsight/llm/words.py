@@ -53,6 +53,20 @@ class StretchCache(dict):
         return [list(map(get, own)) for own in parts]
 
 
+_held: dict = {}
+
+
+def held(key: tuple, build: Callable):
+    """What ``build`` returns, kept for a worker process's later tasks until another key takes its place.
+
+    Workers serve many steps; one slot keeps their caches from adding up.
+    """
+    if key not in _held:
+        _held.clear()
+        _held[key] = build()
+    return _held[key]
+
+
 def slices(texts: list, size: int = 256):
     """Consecutive slices of a batch, so that caches grow in small steps."""
     for at in range(0, len(texts), size):
