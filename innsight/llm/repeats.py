@@ -29,6 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from innsight.llm.dart_minhash import mixed
 from innsight.llm.groups import by_key
 from innsight.llm.run_index import RunIndex, WindowHash
 from innsight.llm.storage import stored
@@ -104,10 +105,11 @@ def _named_runs(sizes: np.ndarray, data: np.ndarray, width: int) -> tuple[np.nda
     first, last = bounds[:-1], bounds[1:]
     kept = inside[first]
     first, last = first[kept], last[kept]
+    # Smallest hashes are small numbers; mixing them again spreads names over all groups.
     # Text that repeats itself can keep one name for long; short runs keep an index shallow.
     parts = -(-(last - first) // RUN_WINDOWS)
     start = np.repeat(first, parts) + RUN_WINDOWS * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
-    return start, np.minimum(start + RUN_WINDOWS, np.repeat(last, parts)), names[start]
+    return start, np.minimum(start + RUN_WINDOWS, np.repeat(last, parts)), mixed(names[start])
 
 
 def _group(names: np.ndarray, groups: int) -> np.ndarray:
