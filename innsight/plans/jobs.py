@@ -332,7 +332,8 @@ def capacity_mismatch_report(spark: SparkSession, root: str) -> DataFrame:
 
 def late_payload_report(spark: SparkSession, root: str, threshold: int = 1) -> DataFrame:
     kept = model(spark, root).silver_metrics
-    days_late = F.datediff(F.to_date(F.col(hotel.ARRIVAL_COLUMN)), F.col("metric_date"))
+    landed_utc = F.to_utc_timestamp(F.col(hotel.ARRIVAL_COLUMN), F.current_timezone())
+    days_late = F.datediff(F.to_date(landed_utc), F.col("metric_date"))
     return (kept.select("hotel_id", "metric_date", F.col(hotel.ARRIVAL_COLUMN).alias("landed_ts"),
                         days_late.cast("int").alias("days_late"))
             .where(F.col("days_late") > threshold))
