@@ -14,6 +14,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from innsight.llm.words import StretchCache, held, stretches
+from innsight.llm.words import StretchCache, held, slices, stretches
 
 UNKNOWN = "und"
 
@@ -138,24 +139,30 @@ class Labeller:
     def __init__(self, model: Model):
         self.model, self.table, self.used = model, np.empty((1024, len(model.languages)), np.float32), 0
         self.transitions = np.exp(model.transitions).astype(np.float32)
-        self.rows = StretchCache(self._score, limit=600_000)
+        self.rows = StretchCache(self._look_up, limit=600_000)
+        self.row_of = {"": -1}  # of words reduced to their letters
 
-    def _score(self, words: list[str]) -> list[int]:
+    def _look_up(self, words: list[str]) -> list[int]:
         """A row of exponentiated scores for each word, -1 for words without letters."""
         if not self.rows:
-            self.used = 0
+            self.row_of, self.used = {"": -1}, 0
         plain = [letters(w) for w in words]
-        cells = [self.model.features(w) for w in plain if w]
-        if not cells:
-            return [-1] * len(words)
+        for part in slices(list({w for w in plain if w not in self.row_of}), 20_000):
+            self._score(part)
+        return [self.row_of[w] for w in plain]
+
+    def _score(self, words: list[str]) -> None:
+        """Add new words to the table."""
+        cells = [self.model.features(w) for w in words]
         lengths = np.array([len(c) for c in cells])
-        scores = np.add.reduceat(self.model.weights[np.concatenate(cells)], np.cumsum(lengths) - lengths)
-        while self.used + len(cells) > len(self.table):
+        flat = np.fromiter(chain.from_iterable(cells), np.int64, lengths.sum())
+        scores = np.add.reduceat(self.model.weights[flat], np.cumsum(lengths) - lengths)
+        end = self.used + len(words)
+        while end > len(self.table):
             self.table = np.concatenate([self.table, np.empty_like(self.table)])
-        self.table[self.used:self.used + len(cells)] = np.exp(scores - scores.max(axis=1, keepdims=True)).clip(1e-12)
-        numbers = iter(range(self.used, self.used + len(cells)))
-        self.used += len(cells)
-        return [next(numbers) if w else -1 for w in plain]
+        self.table[self.used:end] = np.exp(scores - scores.max(axis=1, keepdims=True)).clip(1e-12)
+        self.row_of.update(zip(words, range(self.used, end)))
+        self.used = end
 
     def words(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Language probabilities of all words with letters, and their number per text."""
@@ -202,7 +209,7 @@ def training_rows(docs: DataFrame, per_language: int = 250, chars: int = 700) ->
     return sorted(tuple(r) for r in rows.collect())
 
 
-def with_language(docs: DataFrame, model: Model, slice_chars: int = 6_000_000) -> DataFrame:
+def with_language(docs: DataFrame, model: Model, slice_chars: int = 3_000_000) -> DataFrame:
     """``docs`` with lang_pred and score (0 to 1); columns of these names are replaced.
 
     Only ``text`` is looked at. Null texts and texts without a letter get
