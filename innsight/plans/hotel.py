@@ -144,7 +144,7 @@ def silver_reservations_stage(reservations: DataFrame) -> DataFrame:
 def payload_schema(landing: DataFrame) -> T.StructType:
     """The payload schema: the declared fields widened with those in the data."""
     declared = T.StructType.fromDDL(PAYLOAD_FIELDS)
-    return payloads.widen_schema(declared, payloads.infer_schema(landing))
+    return payloads.without_void(payloads.widen_schema(declared, payloads.infer_schema(landing, T.NullType())))
 
 
 def bronze_stage(landing: DataFrame, schema: T.StructType, landing_root: str,
@@ -231,6 +231,15 @@ def metric_record_key() -> Column:
                        F.coalesce(F.date_format("metric_date", "yyyy-MM-dd"), F.lit("")))
 
 
+def quarantined(rules: Expectations, pre: DataFrame) -> DataFrame:
+    """Rows of a stage that a drop rule removes: stage, record_key, failed_rules and row_json."""
+    rows = public_columns(pre)
+    key = F.col("reservation_id") if "reservation_id" in rows.columns else metric_record_key()
+    return rules.dropped(rows).select(
+        F.lit(rules.stage).alias("stage"), F.coalesce(key, F.lit("")).alias("record_key"),
+        "failed_rules", kpi.payload_to_json(*rows.columns).alias("row_json"))
+
+
 # --------------------------------------------------------------------------
 # The model
 # --------------------------------------------------------------------------
@@ -334,20 +343,7 @@ class HotelModel:
 
     def quarantine(self) -> DataFrame:
         """Rows removed by a drop rule, with the rules they broke."""
-        parts = [
-            (RESERVATION_RULES, self.silver_reservations_pre, F.col("reservation_id")),
-            (METRIC_RULES, public_columns(self.silver_metrics_pre), metric_record_key()),
-            (GOLD_RULES, self.gold_pre(check=False), metric_record_key()),
-        ]
-        frames = []
-        for rules, df, key in parts:
-            row_json = kpi.payload_to_json(*df.columns)
-            frames.append(rules.dropped(df).select(
-                F.lit(rules.stage).alias("stage"),
-                F.coalesce(key, F.lit("")).alias("record_key"),
-                F.col("failed_rules"),
-                row_json.alias("row_json")))
-        return union_all(frames)
+        return union_all([quarantined(rules, df) for rules, df in self.stage_frames() if rules.of("drop")])
 
     def warnings(self) -> DataFrame:
         """Kept rows that break a warn rule, with the rules they broke."""

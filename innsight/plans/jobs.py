@@ -131,6 +131,8 @@ def store_stage(spark: SparkSession, pre: DataFrame, rules: Expectations, path:
                 comment: str | None = None, properties: dict | None = None) -> dict[str, int]:
     """Count every rule, stop on a fail rule, then write the kept rows.
 
+    Rows that a drop rule removes go to ``<path>/_quarantine``.
+
     The stage output is computed once: it is persisted, counted with one
     aggregate, and the clustered write (whose range sampling reads its input
     twice) reads the persisted rows. Nothing is written when a fail rule is
@@ -146,6 +148,8 @@ def store_stage(spark: SparkSession, pre: DataFrame, rules: Expectations, path:
         if columns:
             kept = kept.select(*columns)
         write_table(kept, path, cluster_by=cluster_by, comment=comment, properties=properties)
+        if rules.of("drop"):
+            hotel.quarantined(rules, pre).write.mode("overwrite").parquet(f"{path}/_quarantine")
         write_counts(spark, path, rules, counts)
         return counts
     finally:
@@ -203,26 +207,29 @@ def silver_metrics_latest_wins(spark: SparkSession, root: str) -> DataFrame:
 def quality_rule_report(spark: SparkSession, root: str) -> DataFrame:
     """Violations of every rule of every stage in one full run.
 
-    Bookings and gold report the counts stored with their tables, taken in
-    the same pass that decided which rows those tables keep; the hotel master
-    and the first-wins metrics are counted here (fail rules are counted, not
-    raised).
+    Bookings report the counts stored with their table, taken in the same
+    pass that decided which rows it keeps; the other stages are counted here.
+    Fail rules are counted, not raised.
     """
     from innsight.operators.quality import union_all
     from innsight.plans.hotel import METRIC_RULES
     m = model(spark, root)
     stored_silver_reservations(spark, root)
-    stored_gold(spark, root)
     return union_all([
         HOTEL_RULES.violation_counts(m.silver_hotels_pre),
         read_counts(spark, silver_reservations_path(spark, root)),
         METRIC_RULES.violation_counts(m.silver_metrics_pre),
-        read_counts(spark, gold_path(spark, root)),
+        GOLD_RULES.violation_counts(m.gold_pre(check=False)),
     ])
 
 
 def quality_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return model(spark, root).quarantine()
+    """Every row a drop rule removed; bookings and gold as stored with their tables."""
+    stored_silver_reservations(spark, root)
+    stored_gold(spark, root)
+    metrics = hotel.quarantined(hotel.METRIC_RULES, model(spark, root).silver_metrics_pre)
+    tables = [silver_reservations_path(spark, root), gold_path(spark, root)]
+    return metrics.unionByName(spark.read.schema(metrics.schema).parquet(*[f"{t}/_quarantine" for t in tables]))
 
 
 def quality_warning_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -275,7 +282,7 @@ def booking_adr_by_hotel_day(spark: SparkSession, root: str) -> DataFrame:
     return (res.groupBy("hotel_id", F.col("check_in").alias("metric_date"))
             .agg(F.avg("adr_eur").alias("avg_booking_adr_eur"),
                  F.sum("total_revenue_eur").alias("booked_revenue_eur"),
-                 F.count_distinct("reservation_id").cast("bigint").alias("reservations_count")))
+                 F.count("reservation_id").alias("reservations_count")))
 
 
 def reservations_masked_view(spark: SparkSession, root: str,
@@ -471,7 +478,9 @@ def reservation_cdc_apply(spark: SparkSession, root: str, table: str | None = No
     src = SourceTables(spark, root)
     table = table or scratch_dir(spark, "bookings-current")
     columns = [f.name for f in schema_of("reservations").fields]
-    stream = ChangeFeedStream(spark, src.reservations(), src.path("reservation_changes") + "*",
+    # A stream reads a folder or a pattern; this pattern matches the table's exact name.
+    feed = src.path("reservation_changes")
+    stream = ChangeFeedStream(spark, src.reservations(), f"{feed[:-1]}[{feed[-1]}]",
                               schema_of("reservation_changes"), f"{table}/table",
                               f"{table}/_checkpoint", "reservation_id", columns=columns)
     stream.run()
@@ -528,20 +537,22 @@ def payload_landing_write(spark: SparkSession, root: str, landing_root: str | No
 
 def daily_metrics_fanout(spark: SparkSession, root: str, landing_root: str | None = None,
                          as_of: str = FANOUT_AS_OF, days: int = FANOUT_DAYS,
-                         max_attempts: int = FANOUT_ATTEMPTS) -> DataFrame:
-    """Plan, fetch with retries, land successes; one report row per request."""
-    from innsight.sources.fanout import land_payloads, read_landed, replay_responses
+                         max_attempts: int = FANOUT_ATTEMPTS, fetcher=None) -> DataFrame:
+    """Plan, fetch with retries, land successes; one report row per request.
+
+    ``fetcher`` calls the web service (see :func:`innsight.sources.fanout.fetch_with`);
+    without one, the recorded answers in ``api_responses`` are used.
+    """
+    from innsight.sources.fanout import fetch_with, land_payloads, landed_paths, replay_responses
     landing_root = landing_root or scratch_dir(spark, "landing")
     src = SourceTables(spark, root)
     plan = endpoint_fanout_plan(spark, root, as_of, days)
-    fetched = replay_responses(plan, src.api_responses(), max_attempts)
+    fetched = (fetch_with(plan, fetcher, max_attempts) if fetcher
+               else replay_responses(plan, src.api_responses(), max_attempts))
     staged = f"{scratch_dir(spark, 'fanout-results')}"
     fetched.write.mode("overwrite").parquet(staged)
     fetched = spark.read.parquet(staged)
     land_payloads(fetched, landing_root)
-    landed = (read_landed(spark, landing_root)
-              .select("file_path", "hotel_id",
-                      F.try_to_date(F.concat_ws("-", "year", "month", "day"), "yyyy-MM-dd").alias("request_date")))
-    return (fetched.join(landed, ["hotel_id", "request_date"], "left")
-            .select("hotel_id", "endpoint_url", "request_date", "outcome", "attempts",
-                    F.when(F.col("outcome") == "ok", F.col("file_path")).alias("landed_path")))
+    landed = landed_paths(fetched, landing_root)
+    return (fetched.join(landed, ["endpoint_url", "request_date"], "left")
+            .select("hotel_id", "endpoint_url", "request_date", "outcome", "attempts", "landed_path"))

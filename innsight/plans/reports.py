@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innsight.functions import kpi
-from innsight.operators.joins import join_dimension
 from innsight.operators.periods import period_drop, share_of_total, top_k
 from innsight.plans.hotel import hotel_kpi_view
 
@@ -171,13 +170,12 @@ def occupancy_by_destination(gold: DataFrame) -> DataFrame:
 def destination_map_dataset(gold: DataFrame, geo: DataFrame) -> DataFrame:
     """Revenue and occupancy per destination with its coordinates and ISO codes.
 
-    The lookup is joined on the exact destination text; it is broadcast once
-    its row count is proven small.
+    The lookup is joined on the exact destination text.
     """
     per_dest = VIEW.query(gold, ["destination"], ["total_revenue_eur", "portfolio_occupancy_pct"])
     lookup = geo.select("destination", "country_iso2", "country_iso3", "country_name", "lat", "lon")
-    joined = join_dimension(per_dest, lookup, per_dest["destination"].eqNullSafe(lookup["destination"])
-                            & lookup["destination"].isNotNull(), "left")
+    joined = per_dest.join(lookup, per_dest["destination"].eqNullSafe(lookup["destination"])
+                           & lookup["destination"].isNotNull(), "left")
     return joined.select(per_dest["destination"], "total_revenue_eur", "portfolio_occupancy_pct",
                          "country_iso2", "country_iso3", "country_name", "lat", "lon")
 

@@ -25,7 +25,8 @@ def _normalise_root(root: str) -> str:
 
 def _from_file_metadata(df: DataFrame, root: str) -> DataFrame:
     """Project Spark's file metadata to a landing frame with relative paths."""
-    full = F.col("_metadata.file_path")
+    # Spark gives paths as URIs; a plus sign stands for itself there.
+    full = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     root_noscheme = F.regexp_replace(F.lit(_normalise_root(root)), "^file:", "")
     rel = F.regexp_replace(
         F.regexp_replace(full, "^file:", ""),

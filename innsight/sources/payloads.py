@@ -99,25 +99,49 @@ def field_stats(landing: DataFrame) -> DataFrame:
                     "first_landed_ts", "position"))
 
 
-def schema_from_stats(stats: DataFrame) -> T.StructType:
-    """The payload schema from :func:`field_stats`, in payload order."""
-    rows = stats.select("field", "spark_type", "position").collect()
+def schema_from_stats(stats: DataFrame, unset: T.DataType = T.StringType()) -> T.StructType:
+    """The payload schema from :func:`field_stats`, in payload order.
+
+    Fields that are null in every file get the type ``unset``.
+    """
+    rows = stats.select("field", "spark_type", "position", "non_null_files").collect()
     rows = sorted(rows, key=lambda r: (r["position"] if r["position"] is not None else 1 << 30,
                                        r["field"]))
-    return T.StructType([T.StructField(r["field"], T._parse_datatype_string(r["spark_type"]))
+    return T.StructType([T.StructField(r["field"], T._parse_datatype_string(r["spark_type"]) if r["non_null_files"] else unset)
                          for r in rows])
 
 
-def infer_schema(landing: DataFrame) -> T.StructType:
-    return schema_from_stats(field_stats(landing))
+def infer_schema(landing: DataFrame, unset: T.DataType = T.StringType()) -> T.StructType:
+    return schema_from_stats(field_stats(landing), unset)
+
+
+def _wider(known: T.DataType, seen: T.DataType) -> T.DataType:
+    """The narrowest type that holds the values of both."""
+    if known == seen or isinstance(seen, T.NullType):
+        return known
+    if isinstance(known, T.NullType):
+        return seen
+    numbers = (T.LongType, T.DoubleType)
+    return T.DoubleType() if isinstance(known, numbers) and isinstance(seen, numbers) else T.StringType()
 
 
 def widen_schema(known: T.StructType | None, seen: T.StructType) -> T.StructType:
-    """``known`` plus fields of ``seen`` it lacks; known fields keep their type."""
+    """``known`` with types widened to hold ``seen``, plus the fields it lacks.
+
+    A field of type void has only been null so far and takes any type.
+    """
     if known is None:
         return seen
+    types = {f.name: f.dataType for f in seen.fields}
     names = {f.name for f in known.fields}
-    return T.StructType(list(known.fields) + [f for f in seen.fields if f.name not in names])
+    return T.StructType([T.StructField(f.name, _wider(f.dataType, types.get(f.name, f.dataType))) for f in known.fields]
+                        + [f for f in seen.fields if f.name not in names])
+
+
+def without_void(schema: T.StructType) -> T.StructType:
+    """``schema`` with text in place of void, for reading."""
+    return T.StructType([T.StructField(f.name, T.StringType() if isinstance(f.dataType, T.NullType) else f.dataType)
+                         for f in schema.fields])
 
 
 def _json_path(name: str) -> str:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from innsight.operators.quality import RuleViolation
 from innsight.plans import jobs
-from innsight.plans.hotel import HOTEL_RULES
+from innsight.plans.hotel import HOTEL_RULES, HotelModel
 from innsight.sources.tables import table_metadata
+from tests import fixtures
 
 
 @pytest.fixture(scope="module")
@@ -77,3 +78,24 @@ def test_daily_fanout_lands_one_file_per_ok_request(spark, tables, scratch):
         assert files[path] == fetched[(row["endpoint_url"], row["request_date"])]
         assert path.startswith(f"hotel_id={row['hotel_id']}/year={row['request_date']:%Y}/"
                                f"month={row['request_date']:%m}/day={row['request_date']:%d}/")
+
+
+def test_rule_report_counts_a_hotel_without_id(spark, scratch):
+    hotels, reservations, landing = fixtures.frames(spark)
+    nameless = hotels.limit(1).withColumn("hotel_id", F.lit(None).cast("string"))
+    for name, df in (("hotels", hotels.unionByName(nameless)), ("reservations", reservations), ("landed_payloads", landing)):
+        df.write.parquet(f"{scratch}/{name}.parquet")
+    report = jobs.quality_rule_report(spark, scratch).where("action = 'fail'").collect()
+    assert [r["violations"] for r in report] == [1]
+
+
+def test_quarantine_and_kept_rows_are_all_rows(spark, scratch):
+    """The stored bookings and their quarantine together hold every distinct id once."""
+    hotels, reservations, landing = fixtures.frames(spark)
+    for name, df in (("hotels", hotels), ("reservations", reservations), ("landed_payloads", landing)):
+        df.write.parquet(f"{scratch}/{name}.parquet")
+    removed = jobs.quality_quarantine(spark, scratch).where("stage = 'silver_reservations'")
+    ids = [r[0] for r in removed.select("record_key").collect()]
+    ids += [r[0] for r in jobs.stored_silver_reservations(spark, scratch).select("reservation_id").collect()]
+    emitted = HotelModel(hotels, reservations, landing).silver_reservations_pre
+    assert sorted(ids) == sorted(r[0] for r in emitted.select("reservation_id").collect())

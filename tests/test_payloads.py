@@ -49,11 +49,11 @@ def test_unparseable(spark):
     assert bad == ["a/3.json", "a/4.json", "a/5.json", "a/6.json"]
 
 
-def test_widen_keeps_known_types():
+def test_widened_types_hold_known_and_new_values():
     from pyspark.sql import types as T
     known = T.StructType.fromDDL("a bigint, b string")
     seen = T.StructType.fromDDL("a double, c double")
-    assert payloads.widen_schema(known, seen).simpleString() == "struct<a:bigint,b:string,c:double>"
+    assert payloads.widen_schema(known, seen).simpleString() == "struct<a:double,b:string,c:double>"
 
 
 def test_path_columns(spark):

@@ -1,5 +1,6 @@
 """Incremental ingest, first-wins and latest-wins streams, medallion refresh."""
 
+import datetime as dt
 import os
 
 from innsight.plans import medallion
@@ -134,3 +135,26 @@ def test_replayed_batch_after_a_crash_adds_nothing(spark, scratch):
     silver.run()
     assert bronze.read().count() == len(fixtures.LANDING_RUN1)
     assert silver.read().count() == once
+
+
+def test_types_widen_for_rows_of_earlier_runs(spark, scratch):
+    """Values stored before a field's type widened are read with the new type, and none is cut."""
+    root = f"{scratch}/landing"
+    bronze = BronzeIngest(spark, root, f"{scratch}/bronze", f"{scratch}/ck/bronze")
+    silver = FirstWinsStream(spark, bronze, f"{scratch}/silver", f"{scratch}/ck/silver")
+    bodies = ['"spa": 10, "pool": null, "gym": 1', '"spa": 12.5, "pool": 3, "gym": "closed"']
+    for day, fields in enumerate(bodies, 1):
+        body = f'{{"hotel_id": "H1", "metric_date": "2024-04-0{day}", {fields}}}'
+        land(root, [(f"hotel_id=H1/year=2024/month=04/day=0{day}/metrics.json", body, dt.datetime(2024, 4, 5))])
+        bronze.run()
+        silver.run()
+    for table in (bronze.read(), silver.read()):
+        rows = table.orderBy("metric_date").select("spa", "pool", "gym").collect()
+        assert [tuple(r) for r in rows] == [(10.0, None, "1"), (12.5, 3, "closed")]
+
+
+def test_refresh_before_any_file_has_landed(spark, scratch):
+    os.makedirs(f"{scratch}/landing")
+    hotels, reservations, _ = fixtures.frames(spark)
+    job = medallion.Medallion(spark, f"{scratch}/landing", f"{scratch}/warehouse", hotels, reservations)
+    assert job.refresh().count() == 0
