@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 
 
@@ -19,3 +20,18 @@ def by_key(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[object
             rows.append(row)
     if rows:
         yield value, rows
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """The rows in batches that never part equal values of ``key``, a column of ascending integers."""
+    rest = None
+    for batch in batches:
+        if batch.num_rows:
+            batch = pa.concat_batches([rest, batch]) if rest else batch
+            keys = batch[key].to_numpy()
+            last = int(np.searchsorted(keys, keys[-1]))
+            if last:
+                yield batch.slice(0, last)
+            rest = batch.slice(last)
+    if rest:
+        yield rest

@@ -18,23 +18,43 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from innsight.llm.groups import by_key
+from innsight.llm.groups import whole_groups
 from innsight.llm.storage import stored
 
 _LISTS = "node long, ids array<bigint>, scores array<float>"
 
 
-def _lists(rows: list[tuple[int, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.list_(pa.int64())),
-         pa.array([r[2] for r in rows], pa.list_(pa.float32()))], names=["node", "ids", "scores"])
+def _column(rows: np.ndarray, of: np.ndarray, values: np.ndarray) -> pa.ListArray:
+    """One list per row, of the values whose ``of`` names it; both are ascending."""
+    return pa.ListArray.from_arrays(np.append(np.searchsorted(of, rows), len(of)).astype(np.int32), pa.array(values))
 
 
-def _best(ids: np.ndarray, scores: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct ids with the highest scores, best first."""
-    ids, first = np.unique(ids, return_index=True)
-    order = np.argsort(-scores[first], kind="stable")[:most]
-    return ids[order], scores[first][order]
+def _lists(nodes: np.ndarray, counts: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> pa.RecordBatch:
+    """Rows of ``nodes``, each with the next of its ``counts`` ids and scores."""
+    rows = np.arange(len(nodes))
+    of = np.repeat(rows, counts)
+    return pa.RecordBatch.from_arrays([pa.array(nodes), _column(rows, of, ids), _column(rows, of, scores)],
+                                      names=["node", "ids", "scores"])
+
+
+def _entries(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row number, id and score of all list entries."""
+    of = np.repeat(np.arange(rows.num_rows), rows["ids"].value_lengths().to_numpy())
+    return of, rows["ids"].flatten().to_numpy(), rows["scores"].flatten().to_numpy()
+
+
+def _matrix(units: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(units.to_pylist()), np.float16).reshape(len(units), -1).astype(np.float32)
+
+
+def _best(nodes: np.ndarray, ids: np.ndarray, scores: np.ndarray, most: int) -> np.ndarray:
+    """Positions of each node's ``most`` highest scores, by node and best first; of a repeated id, the first counts."""
+    order = np.lexsort((ids, nodes))
+    same = (np.diff(nodes[order]) == 0) & (np.diff(ids[order]) == 0)
+    order = np.delete(order, np.flatnonzero(same) + 1)
+    order = order[np.lexsort((ids[order], -scores[order], nodes[order]))]
+    ordered = nodes[order]
+    return order[np.arange(len(order)) - np.searchsorted(ordered, ordered) < most]
 
 
 def usable(vectors: DataFrame, vector: str) -> DataFrame:
@@ -63,19 +83,19 @@ def _units(nodes: DataFrame, size: int) -> DataFrame:
 def _compared(rows: DataFrame, keep: int) -> DataFrame:
     """For each row of (block, node, unit): the ``keep`` nearest others of its block."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out = []
-        for _, group in by_key(batches, "block"):
-            ids = np.array([r["node"] for r in group])
-            units = np.frombuffer(b"".join(r["unit"] for r in group), np.float16).reshape(len(ids), -1).astype(np.float32)
-            scores = units @ units.T
-            np.fill_diagonal(scores, -np.inf)
-            n = min(keep, len(ids) - 1)
-            near = np.argpartition(-scores, n - 1, axis=1)[:, :n] if n else np.zeros((len(ids), 0), np.int64)
-            out += zip(ids.tolist(), ids[near], np.take_along_axis(scores, near, axis=1))
-            if len(out) > 20_000:
-                yield _lists(out)
-                out = []
-        yield _lists(out)
+        for group in whole_groups(batches, "block"):
+            ids, units = group["node"].to_numpy(), _matrix(group["unit"])
+            starts = np.flatnonzero(np.diff(group["block"].to_numpy())) + 1
+            near, scores, counts = [], [], []
+            for own, vectors in zip(np.split(ids, starts), np.split(units, starts)):
+                likeness = vectors @ vectors.T
+                np.fill_diagonal(likeness, -np.inf)
+                n = min(keep, len(own) - 1)
+                best = np.argpartition(likeness, -n, axis=1)[:, len(own) - n:]
+                near.append(own[best].ravel())
+                scores.append(np.take_along_axis(likeness, best, axis=1).ravel())
+                counts.append(np.full(len(own), n))
+            yield _lists(ids, *map(np.concatenate, (counts, near, scores)))
 
     return rows.repartition("block").sortWithinPartitions("block").mapInArrow(run, _LISTS)
 
@@ -83,15 +103,14 @@ def _compared(rows: DataFrame, keep: int) -> DataFrame:
 def _merged(lists: DataFrame, neighbours: int) -> DataFrame:
     """One list per node, of its nearest in all its lists."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out = []
-        for node, rows in by_key(batches, "node"):
-            ids, scores = (np.array([x for r in rows for x in r[c]], kind)
-                           for c, kind in (("ids", np.int64), ("scores", np.float32)))
-            out.append((node, *_best(ids, scores, neighbours)))
-            if len(out) > 20_000:
-                yield _lists(out)
-                out = []
-        yield _lists(out)
+        for rows in whole_groups(batches, "node"):
+            of, ids, scores = _entries(rows)
+            every = rows["node"].to_numpy()
+            nodes, of = np.unique(every), every[of]
+            best = _best(of, ids, scores, neighbours)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(nodes), _column(nodes, of[best], ids[best]), _column(nodes, of[best], scores[best])],
+                names=["node", "ids", "scores"])
 
     return lists.repartition("node").sortWithinPartitions("node").mapInArrow(run, _LISTS)
 
@@ -144,12 +163,12 @@ def _expanded(frontier: DataFrame, adjacency: DataFrame) -> DataFrame:
     """Scores of the neighbours of (query, target, node) rows, as lists per query."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for query, target, near in zip(*(batch[c].to_pylist() for c in ("query", "target", "near"))):
-                units = np.frombuffer(b"".join(n["unit"] for n in near), np.float16).reshape(len(near), -1)
-                rows.append((query, np.array([n["other"] for n in near]),
-                             units.astype(np.float32) @ np.frombuffer(target, np.float16).astype(np.float32)))
-            yield _lists(rows)
+            for start in range(0, batch.num_rows, 1000):
+                rows = batch.slice(start, 1000)
+                counts, near = rows["near"].value_lengths().to_numpy(), rows["near"].flatten()
+                targets = np.repeat(_matrix(rows["target"]), counts, axis=0)
+                yield _lists(rows["query"].to_numpy(), counts, near.field("other").to_numpy(),
+                             np.einsum("ij,ij->i", _matrix(near.field("unit")), targets))
 
     return frontier.join(adjacency, "node").select("query", "target", "near").mapInArrow(run, _LISTS)
 
@@ -163,25 +182,27 @@ def search(graph: DataFrame, units: DataFrame, queries: DataFrame, beam: int = 1
     adjacency = stored(_adjacency(graph, units), "adjacency")
     targets = stored(queries.join(units, "node").select(F.col("node").alias("query"), F.col("unit").alias("target")), "targets")
     state = targets.select(F.col("query").alias("node"), F.array("query").alias("ids"),
-                           F.array(F.lit(1.0).cast("float")).alias("scores"), F.array("query").alias("open"),
-                           F.array().cast("array<bigint>").alias("closed"))
+                           F.array(F.lit(1.0).cast("float")).alias("scores"), F.array("query").alias("open"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for node, rows in by_key(batches, "node"):
-            ids, scores = (np.array([x for r in rows for x in r[c]], kind)
-                           for c, kind in (("ids", np.int64), ("scores", np.float32)))
-            closed = np.array([x for r in rows for c in ("closed", "open") for x in r[c] or ()], np.int64)
-            ids, scores = _best(ids, scores, beam)
+        for rows in whole_groups(batches, "node"):
+            of, ids, scores = _entries(rows)
+            every = rows["node"].to_numpy()
+            # All that a query had before is expanded by now; only rows of found nodes have no ``open``.
+            new = rows["open"].is_null().to_numpy(zero_copy_only=False)[of]
+            nodes, of = np.unique(every), every[of]
+            best = _best(of, ids, scores, beam)
+            left = best[new[best]]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([node], pa.int64()), pa.array([ids], pa.list_(pa.int64())), pa.array([scores], pa.list_(pa.float32())),
-                 pa.array([np.setdiff1d(ids, closed)], pa.list_(pa.int64())), pa.array([closed], pa.list_(pa.int64()))],
-                names=["node", "ids", "scores", "open", "closed"])
+                [pa.array(nodes), _column(nodes, of[best], ids[best]), _column(nodes, of[best], scores[best]),
+                 _column(nodes, of[left], ids[left])], names=["node", "ids", "scores", "open"])
 
     for _ in range(most_rounds):
         frontier = state.select(F.col("node").alias("query"), F.explode("open").alias("node")).join(targets, "query")
         found = _expanded(frontier, adjacency)
-        state = stored(state.unionByName(found, allowMissingColumns=True).repartition("node").sortWithinPartitions("node")
-                       .mapInArrow(run, _LISTS + ", open array<bigint>, closed array<bigint>"), "search")
+        state = stored(state.unionByName(found, allowMissingColumns=True).repartition("node")
+                       .sortWithinPartitions("node", F.col("open").isNull())
+                       .mapInArrow(run, _LISTS + ", open array<bigint>"), "search")
         if state.where(F.size("open") > 0).isEmpty():
             break
     return state.select("node", "ids", "scores")
