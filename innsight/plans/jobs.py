@@ -4,7 +4,7 @@ Each public function takes ``(spark, root)`` and returns a DataFrame. Stage
 jobs store their table (clustered Parquet with a comment, properties and the
 stage's rule counts) below the session's checkpoint root and return the table
 as stored. Reports read the stored gold table: gold is built once per set of
-inputs (keyed by the inputs' paths, sizes and modification times) and every
+inputs (keyed by the names, sizes and times of their files) and every
 report after that scans only the gold columns it needs.
 """
 
@@ -23,7 +23,7 @@ from innsight.operators.quality import Expectations, RuleViolation
 from innsight.plans import hotel, reports
 from innsight.plans.hotel import (GOLD_COLUMNS, GOLD_COMMENT, GOLD_PROPERTIES, GOLD_RULES,
                                   HOTEL_RULES, RESERVATION_RULES, HotelModel)
-from innsight.session import checkpoint_root, path_exists, path_status, scratch_dir
+from innsight.session import checkpoint_root, files_digest, path_exists, scratch_dir
 from innsight.sources import payloads
 from innsight.sources.landing import path_columns
 from innsight.sources.tables import SourceTables, literal_frame, row_count_frame, write_table
@@ -70,17 +70,11 @@ def stored_bronze(spark: SparkSession, root: str) -> DataFrame:
     """Typed bronze rows of the landing table in ``root``, parsed on first use.
 
     Each body is parsed once: the parse is a plain projection, persisted, and
-    schema inference and the typed write both read it. When the table comes
-    in fewer splits than the cluster has cores (e.g. one large row group),
-    rows are first spread round-robin so the parse runs on every core; a
-    projection, unlike a filter, is not pushed below that shuffle.
+    schema inference and the typed write both read it.
     """
     path = bronze_path(spark, root)
     if not path_exists(spark, f"{path}/_SUCCESS"):
         landing = SourceTables(spark, root).landed_payloads()
-        cores = spark.sparkContext.defaultParallelism
-        if landing.rdd.getNumPartitions() < cores:
-            landing = landing.repartition(cores)
         parsed = payloads.with_parsed(landing).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             parsed.count()  # fill the cache before inference runs concurrent stages on it
@@ -109,9 +103,8 @@ def _code_version() -> str:
 def _fingerprint(spark: SparkSession, root: str, names: list[str]) -> str:
     """A key for the current contents of the input tables ``names`` in ``root``
     and the code that builds from them."""
-    parts = [root.rstrip("/"), _code_version()]
-    for name in names:
-        parts.append(f"{name}:{path_status(spark, f'{root.rstrip(chr(47))}/{name}.parquet')}")
+    src = SourceTables(spark, root)
+    parts = [src.root, _code_version(), *names, files_digest(spark, [src.path(name) for name in names])]
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
@@ -186,14 +179,14 @@ def gold_hotel_daily_kpis(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------- silver
 def silver_hotels(spark: SparkSession, root: str) -> DataFrame:
     m = model(spark, root)
-    path = scratch_dir(spark, "silver-hotels")
+    path = f"{checkpoint_root(spark)}/innsight-silver-hotels-{_fingerprint(spark, root, ['hotels'])}"
     store_stage(spark, m.silver_hotels_pre, HOTEL_RULES, path, ["hotel_id"])
     return spark.read.parquet(path)
 
 
 def silver_reservations(spark: SparkSession, root: str) -> DataFrame:
     m = model(spark, root)
-    path = scratch_dir(spark, "silver-reservations")
+    path = silver_reservations_path(spark, root)
     store_stage(spark, m.silver_reservations_pre, RESERVATION_RULES, path, ["hotel_id", "check_in"])
     return spark.read.parquet(path)
 
@@ -347,25 +340,20 @@ def late_payload_report(spark: SparkSession, root: str, threshold: int = 1) -> D
 
 
 def revised_payload_impact(spark: SparkSession, root: str) -> DataFrame:
-    m = model(spark, root)
-    keys = hotel.METRIC_KEYS
-    first = m.silver_metrics.select(*keys, "daily_revenue_eur", "rooms_occupied",
-                                    "cancellations", "nps_score").alias("f")
-    latest = m.silver_metrics_latest.select(*keys, "daily_revenue_eur", "rooms_occupied",
-                                            "cancellations", "nps_score").alias("l")
-    files = m.bronze.groupBy(*keys).agg(F.count(F.lit(1)).alias("files"))
-    pair = first.join(latest, keys)
-    differs = F.lit(False)
-    for c in ["daily_revenue_eur", "rooms_occupied", "cancellations", "nps_score"]:
-        differs = differs | ~F.col(f"f.{c}").eqNullSafe(F.col(f"l.{c}"))
-    return (pair.where(differs).join(files, keys)
-            .select(*keys,
+    """Hotel-days whose newest payload differs from the first, in one pass over bronze."""
+    values = ["daily_revenue_eur", "rooms_occupied", "cancellations", "nps_score"]
+    order = F.struct(*hotel.arrival_order())
+    days = (hotel.METRIC_RULES.kept(model(spark, root).bronze).groupBy(*hotel.METRIC_KEYS)
+            .agg(F.min_by(F.struct(*values), order).alias("f"), F.max_by(F.struct(*values), order).alias("l"),
+                 F.count(F.lit(1)).alias("files")))
+    return (days.where(~F.col("f").eqNullSafe(F.col("l")))
+            .select(*hotel.METRIC_KEYS,
                     F.col("f.daily_revenue_eur").alias("first_revenue_eur"),
                     F.col("l.daily_revenue_eur").alias("latest_revenue_eur"),
                     F.col("f.rooms_occupied").alias("first_rooms_occupied"),
                     F.col("l.rooms_occupied").alias("latest_rooms_occupied"),
                     (F.col("l.daily_revenue_eur") - F.col("f.daily_revenue_eur")).alias("revenue_delta"),
-                    F.col("files").cast("bigint")))
+                    "files"))
 
 
 def payload_coverage_gaps(spark: SparkSession, root: str, start: str = "2025-03-03",

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job relies on: UTC dates, adaptive execution (runtime join
 # strategy, partition coalescing and skew splitting) and no web UI.
@@ -76,42 +76,22 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/innsight-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local paths can be used by Python I/O."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds any file, on local or Hadoop storage."""
-    if is_local(path):
-        return os.path.exists(local_path(path))
+    """True when ``path`` is a file or folder, in the file system Spark resolves it to."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
 
 
-def path_status(spark: SparkSession, path: str) -> tuple[int, int] | None:
-    """(length, modification time in ms) of a file or folder, None if missing.
+def files_digest(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the name, size and modification time of every file in ``paths``, at any depth.
 
-    Uses the Hadoop file system of the path, so it works for local, HDFS and
-    object-store paths alike.
+    Spark lists the files and reads none of them.
     """
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return None
-    st = fs.getFileStatus(hpath)
-    return int(st.getLen()), int(st.getModificationTime())
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+             .select(F.xxhash64("path", "length", "modificationTime").alias("file")))
+    return str(tuple(files.agg(F.count("file"), F.bit_xor("file")).first()))
 
 
 LISTING_PARALLELISM = "spark.sql.sources.parallelPartitionDiscovery.parallelism"

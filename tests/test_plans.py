@@ -35,6 +35,11 @@ def test_top_k_is_a_per_partition_top_k(gold):
     assert "SortAggregate" not in plan
 
 
+def test_revised_payloads_need_one_scan_and_no_join(spark, data_root):
+    plan = plan_of(jobs.revised_payload_impact(spark, os.path.join(data_root, "sf0.001")))
+    assert plan.count("ReadSchema") == 1 and "Join" not in plan
+
+
 def test_geo_lookup_is_broadcast(spark, gold, data_root):
     from innsight.sources.tables import SourceTables
     geo = SourceTables(spark, os.path.join(data_root, "sf0.001")).destinations_geo()
