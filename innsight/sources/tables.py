@@ -102,7 +102,8 @@ def write_table(df: DataFrame, path: str, cluster_by: list[str] | None = None,
     out = clustered(df, cluster_by or [], partitions)
     writer = out.write.mode(mode).format("parquet")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # The whole table is replaced, also where the session keeps partitions that are not written.
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "static")
     writer.save(path)
     if comment is not None or properties:
         _write_metadata(df.sparkSession, path, {
