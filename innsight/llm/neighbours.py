@@ -44,7 +44,7 @@ def _entries(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _matrix(units: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(units.to_pylist()), np.float16).reshape(len(units), -1).astype(np.float32)
+    return np.frombuffer(b"".join(units.to_pylist()), np.float32).reshape(len(units), -1)
 
 
 def _best(nodes: np.ndarray, ids: np.ndarray, scores: np.ndarray, most: int) -> np.ndarray:
@@ -65,7 +65,7 @@ def usable(vectors: DataFrame, vector: str) -> DataFrame:
 
 
 def _units(nodes: DataFrame, size: int) -> DataFrame:
-    """node and ``unit``, the vector scaled to length one in 16-bit floats, padded with zeros to ``size``."""
+    """node and ``unit``, the vector scaled to length one in 32-bit floats, padded with zeros to ``size``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = np.zeros((batch.num_rows, size))
@@ -74,7 +74,7 @@ def _units(nodes: DataFrame, size: int) -> DataFrame:
             out /= np.abs(out).max(axis=1, keepdims=True)
             out /= np.linalg.norm(out, axis=1, keepdims=True)
             yield pa.RecordBatch.from_arrays(
-                [batch["node"], pa.array([row.tobytes() for row in out.astype(np.float16)], pa.binary())],
+                [batch["node"], pa.array([row.tobytes() for row in out.astype(np.float32)], pa.binary())],
                 names=["node", "unit"])
 
     return nodes.select("node", "vector").mapInArrow(run, "node long, unit binary")
@@ -121,9 +121,9 @@ def _planes(units: DataFrame, count: int, tables: int, block: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = np.frombuffer(b"".join(batch["unit"].to_pylist()), np.float16).reshape(batch.num_rows, -1)
+            values = _matrix(batch["unit"])
             planes = np.random.default_rng(11).standard_normal((values.shape[1], tables * bits), np.float32)
-            sides = (values.astype(np.float32) @ planes > 0).reshape(len(values), tables, bits)
+            sides = (values @ planes > 0).reshape(len(values), tables, bits)
             codes = (sides << np.arange(bits)).sum(axis=2, dtype=np.int64) + (np.arange(tables) << 40)
             yield pa.RecordBatch.from_arrays([batch["node"], batch["unit"], pa.array(list(codes), pa.list_(pa.int64()))],
                                              names=["node", "unit", "blocks"])
@@ -236,8 +236,8 @@ def nearest_vectors(vectors: DataFrame, every: int = 50, k: int = 5, vector: str
                    .select(F.col("vec_id").alias("query_id"), "node", F.col("vector").alias("target")), "queries")
     found = search(neighbour_graph(units), units, asked.select("node").distinct())
 
-    # The original vectors decide among the nearest found.
-    near = found.select("node", F.explode(F.slice("ids", 1, 4 * k + 1)).alias("other"))
+    # The original vectors decide among all that were found.
+    near = found.select("node", F.explode("ids").alias("other"))
     exact = (asked.join(near, "node").join(nodes.select(F.col("node").alias("other"), "vector", "copies"), "other")
              .select("query_id", F.explode("copies").alias("vec_id"), _cosine("target", "vector").alias("score"))
              .where("vec_id <> query_id"))

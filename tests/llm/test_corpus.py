@@ -243,6 +243,19 @@ def test_nearest_vectors(spark):
     assert neighbours.nearest_vectors(frame.where("vec_id < 3")).count() == 2
 
 
+def test_nearest_vectors_among_near_copies(spark):
+    rng = np.random.default_rng(6)
+    data = rng.standard_normal((1500, 64))
+    data[:800] = data[0] * (1 + 0.01 * rng.standard_normal((800, 64)))
+    frame = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(data)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in neighbours.nearest_vectors(frame).collect()}
+    unit = data / np.linalg.norm(data, axis=1, keepdims=True)
+    likeness = unit[:800:50] @ unit.T
+    likeness[np.arange(16), np.arange(0, 800, 50)] = -1
+    best = {(50 * i, j) for i, row in enumerate(likeness) for j in np.argsort(-row)[:5].tolist()}
+    assert len(best & found) >= 0.9 * len(best)
+
+
 def test_language_on_held_out_documents(spark, empty):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     model = language.train(language.training_rows(docs))
