@@ -173,7 +173,16 @@ def _expanded(frontier: DataFrame, adjacency: DataFrame) -> DataFrame:
     return frontier.join(adjacency, "node").select("query", "target", "near").mapInArrow(run, _LISTS)
 
 
-def search(graph: DataFrame, units: DataFrame, queries: DataFrame, beam: int = 160, most_rounds: int = 12) -> DataFrame:
+def beam_width(count: int) -> int:
+    """How many nodes a search among ``count`` keeps.
+
+    Without clusters to follow, as in random 64-dimensional vectors, the same
+    recall takes a beam that grows nearly in proportion to the table.
+    """
+    return max(160, math.ceil(count / 320))
+
+
+def search(graph: DataFrame, units: DataFrame, queries: DataFrame, beam: int, most_rounds: int = 12) -> DataFrame:
     """Greedy search from each queried node: columns node, ids and scores of the ``beam`` nearest found.
 
     Every round expands those of a query's ``beam`` nearest that are not
@@ -234,7 +243,7 @@ def nearest_vectors(vectors: DataFrame, every: int = 50, k: int = 5, vector: str
     units = stored(_units(nodes, size), "units")
     asked = stored(rows.where(F.col("vec_id") % every == 0).join(nodes, "vector")
                    .select(F.col("vec_id").alias("query_id"), "node", F.col("vector").alias("target")), "queries")
-    found = search(neighbour_graph(units), units, asked.select("node").distinct())
+    found = search(neighbour_graph(units), units, asked.select("node").distinct(), beam_width(units.count()))
 
     # The original vectors decide among all that were found.
     near = found.select("node", F.explode("ids").alias("other"))

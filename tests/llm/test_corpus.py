@@ -256,6 +256,11 @@ def test_nearest_vectors_among_near_copies(spark):
     assert len(best & found) >= 0.9 * len(best)
 
 
+def test_search_widens_with_the_table():
+    assert neighbours.beam_width(10) == neighbours.beam_width(50_000) == 160
+    assert neighbours.beam_width(200_000) >= 600 and neighbours.beam_width(800_000) >= 2400
+
+
 def test_language_on_held_out_documents(spark, empty):
     docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
     model = language.train(language.training_rows(docs))
