@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def split_lines(docs: DataFrame, site: str, min_chars: int) -> DataFrame:
-    """One row per line: doc_key, doc_id, pos, site and line_key (null for lines that are too short to judge)."""
+def split_lines(docs: DataFrame, site: str) -> DataFrame:
+    """One row per line: doc_key, doc_id, pos, site and line_key (null for blank lines)."""
     line = F.trim("line")
     return (docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc_key"),
                         F.xxhash64(site).alias("site"), F.posexplode(F.split("text", "\n")).alias("pos", "line"))
             .select("doc_id", "doc_key", "site", "pos",
-                    F.when(F.length(line) >= min_chars, F.struct(F.xxhash64(line), F.length(line))).alias("line_key")))
+                    F.when(F.col("line").rlike(r"(?U)\S"), F.struct(F.xxhash64(line), F.length(line))).alias("line_key")))
 
 
 def boilerplate_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 12, margin: float = 0.1) -> DataFrame:
@@ -43,17 +43,17 @@ def boilerplate_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 12, m
             .unionByName(near.join(exact, "line_key").select("line_key", "first")))
 
 
-def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 8, min_chars: int = 20) -> DataFrame:
+def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 8) -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text``, plus n_lines and n_removed.
 
-    Lines are compared without outer blanks. A line of at least ``min_chars``
-    characters that stands on ``min_sites`` or more distinct sites stays only
-    at its earliest place (lowest doc_id, then position); a null site counts
-    as a site. All rows and columns stay, a document that loses every line has
+    Lines are compared without outer blanks. A line of any length that stands
+    on ``min_sites`` or more distinct sites stays only at its earliest place
+    (lowest doc_id, then position); a null site counts as a site. Blank lines
+    stay. All rows and columns stay, a document that loses every line has
     empty text, and null text stays null with 0 lines. Rows equal in doc_id
     and text are treated alike.
     """
-    lines = split_lines(docs, site, min_chars)
+    lines = split_lines(docs, site)
     common = boilerplate_lines(lines, min_sites)
     place = F.struct("doc_id", "doc_key", "pos")
     verdicts = lines.join(common, "line_key", "left").select(

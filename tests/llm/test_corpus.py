@@ -138,10 +138,17 @@ def test_boilerplate_stays_once(spark, empty):
     assert lines.remove_boilerplate(empty).isEmpty()
 
 
+def test_short_boilerplate_goes_and_blank_lines_stay(spark):
+    docs = spark.createDataFrame([(i, f"own text {i}\n\n \t\r\nMenu\nend {i}", f"s{i}") for i in range(10)],
+                                 "doc_id long, text string, source string")
+    found = {r.doc_id: r.text for r in lines.remove_boilerplate(docs).collect()}
+    assert found == {i: f"own text {i}\n\n \t\r\n" + "Menu\n" * (i == 0) + f"end {i}" for i in range(10)}
+
+
 def test_near_threshold_lines_are_counted_exactly(spark):
     docs = spark.createDataFrame([(i, "a line of enough characters", f"s{i % 7}") for i in range(50)],
                                  "doc_id long, text string, source string")
-    judged = lines.split_lines(docs, "source", 20)
+    judged = lines.split_lines(docs, "source")
     assert lines.boilerplate_lines(judged, 8).isEmpty() and lines.boilerplate_lines(judged, 7).count() == 1
 
 
