@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from innsight.llm import bpe, fuzzy, language, lines, mixing, near_duplicates, neighbours, repeats, token_counts, token_files
+from innsight.llm import (bpe, fuzzy, language, lines, mixing, near_duplicates, neighbours, quality, repeats, token_counts,
+                         token_files)
 from innsight.session import scratch_dir
 
 
@@ -72,3 +73,9 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
     return neighbours.nearest_vectors(_table(spark, root, "embeddings"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The quality of every document, learned from trusted and unlabelled ones outside the held-out fifth."""
+    docs = _table(spark, root, "documents")
+    return quality.score_documents(docs, quality.learn(docs, _table(spark, root, "labels")))
