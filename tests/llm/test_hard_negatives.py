@@ -19,7 +19,7 @@ def brute_force(rows: list[tuple], every: int) -> list[tuple]:
     x = np.floor(256 * x).astype(np.int64)
     out = []
     for a in np.flatnonzero(ids % every == 0):
-        score = x @ x[a]
+        score = (x @ x[a]).astype(object)  # hundredfold scores may exceed 64 bits
         order = np.lexsort((ids, -score))
         for p in [i for i in order if labels[i] == labels[a] and i != a][:5]:
             fits = [i for i in order if labels[i] != labels[a] and 30 * score[p] <= 100 * score[i] <= 90 * score[p]]
