@@ -76,14 +76,31 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/innsight-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` is a file or folder, in the file system Spark resolves it to."""
+def _file_system(spark: SparkSession, path: str):
+    """``path`` and the file system Spark resolves it to."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a file or folder, in the file system Spark resolves it to."""
+    hpath, fs = _file_system(spark, path)
     return fs.exists(hpath)
 
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Sorted names of what lies directly in ``folder``; none if it doesn't exist."""
+    hpath, fs = _file_system(spark, folder)
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which appears at once or not at all."""
+    hpath, fs = _file_system(spark, path)
+    fs.createNewFile(hpath)
+
+
 def files_digest(spark: SparkSession, paths: list[str]) -> str:
     """A digest of the name, size and modification time of every file in ``paths``, at any depth.
 

@@ -124,17 +124,33 @@ def table_metadata(spark: SparkSession, path: str) -> dict:
     return json.loads(rows[0][0]) if rows else {}
 
 
-def register_table(spark: SparkSession, name: str, path: str, comment: str | None = None,
-                   properties: dict[str, str] | None = None) -> None:
-    """Name a stored Parquet table in the session catalog, replacing an old entry."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    ddl = f"CREATE TABLE {name} USING parquet LOCATION '{path}'"
-    if comment:
-        ddl += " COMMENT '" + comment.replace("'", "\\'") + "'"
-    if properties:
-        props = ", ".join(f"'{k}' = '{v}'" for k, v in sorted(properties.items()))
-        ddl += f" TBLPROPERTIES ({props})"
-    spark.sql(ddl)
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def register_view(spark: SparkSession, name: str, path: str, comment: str | None = None,
+                  properties: dict[str, str] | None = None) -> None:
+    """Name a stored Parquet table in the session catalog; an earlier name moves over at once."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} "
+              + (f"COMMENT {_text(comment)} " if comment else "")
+              + (f"TBLPROPERTIES ({', '.join(f'{_text(k)} = {_text(v)}' for k, v in sorted(properties.items()))}) "
+                 if properties else "")
+              + f"AS SELECT * FROM parquet.`{path}`")
+
+
+def register_batches(spark: SparkSession, name: str, path: str, stored: T.StructType, typed: T.StructType,
+                     partition_by: list[str]) -> None:
+    """Name a table that is stored in folders per batch, with the columns of ``typed``.
+
+    The files are in the catalog as ``<name>_files``, with the columns ``stored``.
+    """
+    files = f"{name}_files"
+    spark.sql(f"DROP TABLE IF EXISTS {files}")  # forgets the name; the files stay
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in stored.fields)
+    spark.sql(f"CREATE TABLE {files} ({columns}) USING parquet PARTITIONED BY ({', '.join(partition_by)}) LOCATION {_text(path)}")
+    spark.sql(f"MSCK REPAIR TABLE {files}")
+    values = ", ".join(f"try_cast(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in typed.fields)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {values} FROM {files}")
 
 
 def row_count_frame(spark: SparkSession, counts: list[tuple[str, DataFrame]],
