@@ -10,6 +10,7 @@ report after that scans only the gold columns it needs.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 from functools import lru_cache
 
@@ -438,6 +439,13 @@ alert_low_nps = _report(reports.alert_low_nps)
 alert_cancellations = _report(reports.alert_cancellations)
 approx_revpar_quantiles_by_segment = _report(reports.approx_revpar_quantiles_by_segment)
 revpar_index_by_hotel = _report(reports.revpar_index)
+revpar_by_stars_trend = _report(reports.revpar_by_stars_trend)
+occupancy_forecast = _report(reports.occupancy_forecast)
+
+
+def stay_night_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Rooms and revenue booked per night of stay beside what hotels report for that day."""
+    return reports.stay_night_reconciliation(stored_gold(spark, root), stored_silver_reservations(spark, root))
 
 
 # ------------------------------------------------------------------ metric view
@@ -458,19 +466,31 @@ def metric_view_create(spark: SparkSession, root: str, store_root: str | None =
 
 
 # ------------------------------------------------------------------ bookings feed
-def reservation_cdc_apply(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
-    """The booking snapshot kept current by streaming the change feed into a
-    stored table keyed by reservation_id; returns the table after the run."""
+def _bookings_feed(spark: SparkSession, root: str, table: str, kind):
+    """The stream that applies the booking change feed in ``root`` to its snapshot, stored at ``table``."""
     from innsight.sources.tables import schema_of
-    from innsight.streaming.cdc import ChangeFeedStream
     src = SourceTables(spark, root)
-    table = table or scratch_dir(spark, "bookings-current")
     columns = [f.name for f in schema_of("reservations").fields]
     # A stream reads a folder or a pattern; this pattern matches the table's exact name.
     feed = src.path("reservation_changes")
-    stream = ChangeFeedStream(spark, src.reservations(), f"{feed[:-1]}[{feed[-1]}]",
-                              schema_of("reservation_changes"), f"{table}/table",
-                              f"{table}/_checkpoint", "reservation_id", columns=columns)
+    return kind(spark, src.reservations(), f"{feed[:-1]}[{feed[-1]}]", schema_of("reservation_changes"),
+                f"{table}/table", f"{table}/_checkpoint", "reservation_id", columns=columns)
+
+
+def reservation_cdc_apply(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """The booking snapshot kept current by streaming the change feed into a
+    stored table keyed by reservation_id; returns the table after the run."""
+    from innsight.streaming.cdc import ChangeFeedStream
+    stream = _bookings_feed(spark, root, table or scratch_dir(spark, "bookings-current"), ChangeFeedStream)
+    stream.run()
+    return stream.read()
+
+
+def reservation_history(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Every version each booking has had, with its period of validity, from the
+    snapshot and the streamed change feed; returns the stored history after the run."""
+    from innsight.streaming.cdc import HistoryStream
+    stream = _bookings_feed(spark, root, table or scratch_dir(spark, "bookings-history"), HistoryStream)
     stream.run()
     return stream.read()
 
@@ -540,7 +560,9 @@ def daily_metrics_fanout(spark: SparkSession, root: str, landing_root: str | Non
     staged = f"{scratch_dir(spark, 'fanout-results')}"
     fetched.write.mode("overwrite").parquet(staged)
     fetched = spark.read.parquet(staged)
+    # The margin covers storage whose clock is behind.
+    started = dt.datetime.now(dt.timezone.utc) - dt.timedelta(hours=1)
     land_payloads(fetched, landing_root)
-    landed = landed_paths(fetched, landing_root)
+    landed = landed_paths(fetched, landing_root, since=started)
     return (fetched.join(landed, ["endpoint_url", "request_date"], "left")
             .select("hotel_id", "endpoint_url", "request_date", "outcome", "attempts", "landed_path"))

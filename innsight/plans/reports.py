@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from innsight.functions import kpi
@@ -284,7 +284,6 @@ def revpar_index(gold: DataFrame) -> DataFrame:
     destination's, gold rows; an index above 100 means the hotel earns more
     per available room than its market. NULL destination is its own market.
     """
-    from pyspark.sql import Window
     per_hotel = (gold.groupBy("destination", "hotel_id", "hotel_name")
                  .agg(F.sum("daily_revenue_eur").alias("_rev"), F.sum("rooms_total").alias("_rooms")))
     market = Window.partitionBy("destination")
@@ -293,3 +292,77 @@ def revpar_index(gold: DataFrame) -> DataFrame:
         kpi.safe_ratio("_rev", "_rooms").alias("hotel_revpar_eur"),
         kpi.safe_ratio(F.sum("_rev").over(market), F.sum("_rooms").over(market)).alias("market_revpar_eur"),
     ).withColumn("revpar_index", F.try_divide(F.col("hotel_revpar_eur") * 100, F.col("market_revpar_eur")))
+
+
+def stay_night_reconciliation(gold: DataFrame, silver_reservations: DataFrame) -> DataFrame:
+    """Booked against reported rooms and revenue per hotel and night.
+
+    A booking holds one room from check_in to the day before check_out and its
+    revenue is shared equally over these nights. Without a night, its revenue
+    falls on check_in and it holds no room. Bookings of a hotel with the same
+    dates are summed before they are spread, so a popular night or hotel
+    never has a row per booking in one place.
+    """
+    stays = (silver_reservations.groupBy("hotel_id", "check_in", "check_out")
+             .agg(F.count("*").alias("stays"), F.sum("total_revenue_eur").alias("revenue")))
+    nights = F.datediff("check_out", "check_in")
+    last = F.date_sub("check_out", F.when(nights > 0, 1).otherwise(0))
+    booked = stays.select(
+        "hotel_id", F.explode(F.sequence("check_in", last)).alias("stay_date"),
+        F.when(nights > 0, F.col("stays")).otherwise(0).alias("rooms"),
+        (F.col("revenue") / F.greatest(nights, F.lit(1))).alias("revenue"))
+    reported = gold.select("hotel_id", F.col("metric_date").alias("stay_date"),
+                           F.col("rooms_occupied").alias("reported_rooms"), F.col("daily_revenue_eur").alias("reported_revenue_eur"))
+    # One aggregate instead of an outer join, as bookings without a hotel form a group too.
+    return (booked.unionByName(reported, allowMissingColumns=True).groupBy("hotel_id", "stay_date")
+            .agg(F.coalesce(F.sum("rooms"), F.lit(0)).cast("bigint").alias("booked_rooms"),
+                 F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("booked_revenue_eur"),
+                 F.max("reported_rooms").alias("reported_rooms"), F.max("reported_revenue_eur").alias("reported_revenue_eur")))
+
+
+def revpar_by_stars_trend(gold: DataFrame) -> DataFrame:
+    """Weekly portfolio RevPAR per star rating; hotels without a rating form a group."""
+    return (gold.groupBy(kpi.week_start("metric_date").alias("week_start"), "stars")
+            .agg(VIEW.measure("portfolio_revpar_eur").column()))
+
+
+# ---------------------------------------------------------------- forecast
+def occupancy_forecast(gold: DataFrame, as_of: str = "2025-06-17", days: int = 14, level_days: int = 14,
+                       season_days: int = 70) -> DataFrame:
+    """Rooms each hotel will have occupied on the ``days`` days from ``as_of`` on.
+
+    The forecast is the hotel's mean over its last ``level_days`` days, times
+    its usual ratio for that weekday over its last ``season_days`` days. Both
+    spans end at the hotel's latest report, so a hotel
+    that reports late is forecast too. Only days before ``as_of`` count.
+    """
+    history = (gold.where((F.col("metric_date") < F.lit(as_of).cast("date")) & F.col("rooms_occupied").isNotNull())
+               .select("hotel_id", "metric_date", F.col("rooms_occupied").cast("double").alias("rooms")))
+    latest = F.max("metric_date").over(Window.partitionBy("hotel_id"))
+    age = F.datediff(latest, F.col("metric_date"))
+    recent = history.withColumn("age", age).where(F.col("age") < season_days)
+    per_hotel = recent.groupBy("hotel_id").agg(
+        F.avg(F.when(F.col("age") < level_days, F.col("rooms"))).alias("level"), F.avg("rooms").alias("usual"),
+        F.array(*[F.avg(F.when(F.weekday("metric_date") == d, F.col("rooms"))) for d in range(7)]).alias("by_weekday"))
+    start = F.lit(as_of).cast("date")
+    ahead = per_hotel.withColumn("metric_date", F.explode(F.sequence(start, F.date_add(start, days - 1))))
+    ratio = F.coalesce(F.try_divide(F.get("by_weekday", F.weekday("metric_date")), F.col("usual")), F.lit(1.0))
+    return ahead.select("hotel_id", "metric_date", F.greatest(F.col("level") * ratio, F.lit(0.0)).alias("forecast_rooms"))
+
+
+def forecast_backtest(gold: DataFrame, as_of: str, days: int = 14, **options) -> DataFrame:
+    """Mean error in rooms of :func:`occupancy_forecast` as it would have been at ``as_of``.
+
+    Returns one row: days compared, forecast_error, and naive_error, that of
+    repeating the hotel's latest report of the same weekday.
+    """
+    known = gold.where(F.col("rooms_occupied").isNotNull())
+    naive = (known.where(F.col("metric_date") < F.lit(as_of).cast("date"))
+             .groupBy("hotel_id", F.weekday("metric_date").alias("weekday"))
+             .agg(F.max_by("rooms_occupied", "metric_date").alias("naive")))
+    both = (occupancy_forecast(gold, as_of, days, **options).join(known.select("hotel_id", "metric_date", "rooms_occupied"),
+                                                                  ["hotel_id", "metric_date"])
+            .withColumn("weekday", F.weekday("metric_date")).join(naive, ["hotel_id", "weekday"]))
+    return both.agg(F.count("*").alias("days"),
+                    F.avg(F.abs(F.col("forecast_rooms") - F.col("rooms_occupied"))).alias("forecast_error"),
+                    F.avg(F.abs(F.col("naive") - F.col("rooms_occupied"))).alias("naive_error"))

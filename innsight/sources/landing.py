@@ -10,6 +10,8 @@ bronze, silver) works on landing frames, so batch and streaming share code.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,23 +36,27 @@ def _from_file_metadata(df: DataFrame, root: str) -> DataFrame:
         "")
     return df.select(
         rel.alias("file_path"),
-        # Spark's text writer ends each file with a newline; drop one so a
-        # landed body reads back exactly as it was written.
-        F.regexp_replace(F.col("value"), "\\n\\z", "").alias("body"),
+        # A file with a newline alone stands for an empty body.
+        F.when(F.col("value") == "\n", "").otherwise(F.col("value")).alias("body"),
         F.col("_metadata.file_modification_time").alias("landed_ts"),
     )
 
 
-def read_landing_dir(spark: SparkSession, root: str) -> DataFrame:
+def read_landing_dir(spark: SparkSession, root: str, since: dt.datetime | None = None) -> DataFrame:
     """Every file below ``root``, at any depth, as a landing frame (batch).
 
+    With ``since`` (UTC), only files modified after it are read.
+
     The folder tree is listed, and the small files packed into read tasks,
     with :func:`innsight.session.small_file_settings`.
     """
     from innsight.session import small_file_settings
     with small_file_settings(spark):
-        raw = (spark.read.format("text").option("wholetext", "true")
-               .option("recursiveFileLookup", "true").load(root))
+        reader = (spark.read.format("text").option("wholetext", "true")
+                  .option("recursiveFileLookup", "true"))
+        if since:
+            reader = reader.option("modifiedAfter", since.strftime("%Y-%m-%dT%H:%M:%S")).option("timeZone", "UTC")
+        raw = reader.load(root)
         return _from_file_metadata(raw, root)
 
 

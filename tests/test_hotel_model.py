@@ -99,3 +99,24 @@ def test_fail_rule_raises(spark):
         [(None, "Nameless", "ES", "Costa", "Urban", 4, 10, True)], fixtures.HOTEL_DDL))
     with pytest.raises(RuleViolation):
         HotelModel(bad, reservations, landing).silver_hotels()
+
+
+def test_forecast_sees_only_the_past_and_beats_repeating_last_week(spark):
+    """A made-up hotel with busy weekends and daily noise, and one that stopped reporting."""
+    import datetime as dt
+    import random
+
+    from innsight.plans import reports
+    rng = random.Random(2)
+    start = dt.date(2024, 1, 1)
+    rows = [("H1", start + dt.timedelta(i), 100 + 40 * (i % 7 > 4) + rng.randint(-15, 15)) for i in range(100)]
+    rows += [("H2", start + dt.timedelta(i), 0) for i in range(3)] + [("H3", start + dt.timedelta(95), 5)]
+    gold = spark.createDataFrame([*rows, ("H1", start, None)], "hotel_id string, metric_date date, rooms_occupied long")
+    found = reports.occupancy_forecast(gold, "2024-03-25").collect()
+    assert {(r["hotel_id"], r["metric_date"]) for r in found} == {
+        (h, dt.date(2024, 3, 25) + dt.timedelta(i)) for h in ("H1", "H2") for i in range(14)}
+    assert all(r["forecast_rooms"] >= 0 for r in found)
+    known = reports.occupancy_forecast(gold.where("metric_date < '2024-03-25'"), "2024-03-25").collect()
+    assert sorted(found) == sorted(known)
+    row = reports.forecast_backtest(gold.where("hotel_id = 'H1'"), "2024-03-25").first()
+    assert row["days"] == 14 and row["forecast_error"] < row["naive_error"]
