@@ -158,3 +158,48 @@ def test_refresh_before_any_file_has_landed(spark, scratch):
     hotels, reservations, _ = fixtures.frames(spark)
     job = medallion.Medallion(spark, f"{scratch}/landing", f"{scratch}/warehouse", hotels, reservations)
     assert job.refresh().count() == 0
+
+
+def test_rows_without_a_key_count_once_over_all_runs(spark, scratch):
+    """Made-up payloads without a hotel, or without a date, in three runs, against one run over all of them."""
+    import json
+    root = f"{scratch}/landing"
+    payloads = [{"metric_date": "2024-04-01"}, {"hotel_id": "H1", "metric_date": "2024-04-31"}, {}]
+    counts = []
+    for name, runs in (("three", [0, 1, 2]), ("one", [2])):
+        bronze = BronzeIngest(spark, root, f"{scratch}/{name}/bronze", f"{scratch}/{name}/ck/bronze")
+        silver = FirstWinsStream(spark, bronze, f"{scratch}/{name}/silver", f"{scratch}/{name}/ck/silver")
+        for run in runs:
+            if name == "three":
+                land(root, [(f"hotel_id=H1/year=2024/month=04/day=0{run + 1}/{i}.json",
+                             json.dumps({**body, "occupancy_rate": 0.5}), dt.datetime(2024, 4, 5, run))
+                            for i, body in enumerate(payloads)])
+            bronze.run()
+            silver.run()
+        counts.append({r["rule"]: r["violations"] for r in silver.rule_counts().collect()})
+    assert counts[0] == counts[1] == {"hotel_id_set": 2, "metric_date_set": 2, "occupancy_range": 0}
+
+
+def test_a_stop_during_an_upsert_merge_loses_nothing(spark, scratch, monkeypatch):
+    import pytest
+    root = f"{scratch}/landing"
+    bronze = BronzeIngest(spark, root, f"{scratch}/bronze", f"{scratch}/ck/bronze")
+    upsert = LatestWinsUpsert(spark, bronze, f"{scratch}/latest", f"{scratch}/ck/latest", merge_share=0)
+    land(root, fixtures.LANDING_RUN1)
+    bronze.run()
+    upsert.run()
+    before = upsert.read().count()
+    land(root, fixtures.LANDING_RUN2)
+    bronze.run()
+
+    def stopped(path):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(upsert.merges, "publish", stopped)
+        with pytest.raises(RuntimeError, match="stopped"):
+            upsert.run()
+    for _ in range(2):
+        rows = {(r["hotel_id"], str(r["metric_date"])): r["daily_revenue_eur"] for r in upsert.read().collect()}
+        assert len(rows) == before and rows[("H1", "2024-04-01")] == 32000.0
+        upsert.run()
