@@ -21,7 +21,7 @@ from xxhash import xxh3_64_intdigest
 from innsight.llm.components import connected_components
 from innsight.llm.dart_minhash import mixed, signatures
 from innsight.llm.storage import stored
-from innsight.llm.words import StretchCache, held, slices
+from innsight.llm.words import StretchCache, held, release, slices
 
 
 def _word_hashes() -> StretchCache:
@@ -104,6 +104,7 @@ def _block_links(sets: DataFrame, similarity: float) -> DataFrame:
                     root[root == other] = root[i]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()  # no words are hashed from here on
         block, nodes, sets, found = None, [], [], []
         for batch in batches:
             for now, node, own in zip(*(batch[c].to_pylist() for c in ("block", "node", "shingles"))):

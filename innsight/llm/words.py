@@ -8,11 +8,14 @@ tokenizes a stretch once and looks it up afterwards.
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import json
 import re
 from collections.abc import Callable
 from functools import lru_cache
 
+import pyarrow as pa
 import regex
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -56,13 +59,27 @@ class StretchCache(dict):
 _held: dict = {}
 
 
+def release() -> None:
+    """Drop what :func:`held` keeps and give free memory back to the system.
+
+    Workers live through many steps beside the JVM, and without this keep the
+    most they ever used.
+    """
+    _held.clear()
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some systems have it
+    if trim:
+        trim(0)
+
+
 def held(key: tuple, build: Callable):
     """What ``build`` returns, kept for a worker process's later tasks until another key takes its place.
 
     Workers serve many steps; one slot keeps their caches from adding up.
     """
     if key not in _held:
-        _held.clear()
+        release()
         _held[key] = build()
     return _held[key]
 
