@@ -13,9 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# Tab to carriage return, the separators, next line, and Unicode's spaces.
+SPACES = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+
+
 def split_lines(docs: DataFrame, site: str) -> DataFrame:
     """One row per line: doc_key, doc_id, pos, site and line_key (null for blank lines)."""
-    line = F.trim("line")
+    line = F.btrim("line", F.lit(SPACES))
     return (docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc_key"),
                         F.xxhash64(site).alias("site"), F.posexplode(F.split("text", "\n")).alias("pos", "line"))
             .select("doc_id", "doc_key", "site", "pos",
@@ -46,7 +50,7 @@ def boilerplate_lines(lines: DataFrame, min_sites: int, sketch_bits: int = 12, m
 def remove_boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 8) -> DataFrame:
     """``docs`` with boilerplate lines taken out of ``text``, plus n_lines and n_removed.
 
-    Lines are compared without outer blanks. A line of any length that stands
+    Lines are compared without outer white space of any kind. A line of any length that stands
     on ``min_sites`` or more distinct sites stays only at its earliest place
     (lowest doc_id, then position); a null site counts as a site. Blank lines
     stay. All rows and columns stay, a document that loses every line has
