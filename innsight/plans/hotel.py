@@ -50,6 +50,8 @@ AUDIT_COLUMNS = ["_ingested_ts", "_source", "_file_path"]
 # arrival; not part of the published columns.
 ARRIVAL_COLUMN = "_landed_ts"
 METRIC_KEYS = ["hotel_id", "metric_date"]
+# What gold needs to know of a hotel.
+HOTEL_ATTRIBUTES = ["hotel_id", "hotel_name", "country", "destination", "market_segment", "stars", "rooms"]
 
 HOTEL_RULES = Expectations("silver_hotels", [
     Rule("hotel_id_not_null", "hotel_id IS NOT NULL", "fail"),
@@ -194,8 +196,7 @@ def booking_totals(silver_reservations: DataFrame) -> DataFrame:
 def gold_stage(metrics: DataFrame, hotels: DataFrame, bookings: DataFrame) -> DataFrame:
     """The hotel-day fact before its drop rules."""
     m = metrics.alias("m")
-    h = hotels.select("hotel_id", "hotel_name", "country", "destination", "market_segment",
-                      "stars", "rooms").alias("h")
+    h = hotels.select(*HOTEL_ATTRIBUTES).alias("h")
     r = bookings.select("hotel_id", "metric_date", "booked_revenue_eur", "reservations_count").alias("r")
     joined = (m.join(h, F.col("m.hotel_id") == F.col("h.hotel_id"), "left")
               .join(r, (F.col("m.hotel_id") == F.col("r.hotel_id"))

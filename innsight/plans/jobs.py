@@ -87,7 +87,7 @@ def stored_bronze(spark: SparkSession, root: str) -> DataFrame:
 
 
 @lru_cache(maxsize=1)
-def _code_version() -> str:
+def code_version() -> str:
     """A hash of the modules that define the stored stages, so tables built by
     other code are never reused."""
     import innsight
@@ -105,7 +105,7 @@ def _fingerprint(spark: SparkSession, root: str, names: list[str]) -> str:
     """A key for the current contents of the input tables ``names`` in ``root``
     and the code that builds from them."""
     src = SourceTables(spark, root)
-    parts = [src.root, _code_version(), *names, files_digest(spark, [src.path(name) for name in names])]
+    parts = [src.root, code_version(), *names, files_digest(spark, [src.path(name) for name in names])]
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
