@@ -45,18 +45,47 @@ def weighted_targets(sizes: dict[str | None, int], total: int, weights: tuple[fl
         targets |= full
 
 
+def _apart(members: dict[str, list]) -> list[list[str]]:
+    """The patterns in groups that have no source in common."""
+    patterns_of: dict = {}
+    for pattern, sources in members.items():
+        for source in sources:
+            patterns_of.setdefault(source, []).append(pattern)
+    groups, seen = [], set()
+    for first in members:
+        group, waiting = [], [first]
+        while waiting:
+            pattern = waiting.pop()
+            if pattern not in seen:
+                seen.add(pattern)
+                group.append(pattern)
+                for source in members[pattern]:
+                    waiting += patterns_of.pop(source, [])
+        if group:
+            groups.append(group)
+    return groups
+
+
 def route(sizes: dict[str, int], members: dict[str, list], targets: dict, most: int = 3) -> dict[str, int]:
-    """Words to take from each pattern, so that sources meet their targets with few repetitions."""
-    network = Network()
-    edges: dict[str, list[int]] = {}
-    for pattern, size in sizes.items():
-        edges[pattern] = [network.add("start", ("pattern", pattern), size, n * (n + 1) // 2) for n in range(most)]
-        for source in members[pattern]:
-            network.add(("pattern", pattern), ("source", source), most * size)
-    for source, target in targets.items():
-        network.add(("source", source), "end", round(target))
-    network.send("start", "end")
-    return {pattern: sum(map(network.flow, own)) for pattern, own in edges.items()}
+    """Words to take from each pattern, so that sources meet their targets with few repetitions.
+
+    Patterns without a common source can't take words from each other, so each
+    group of overlapping ones has a network of its own. Where every document has
+    one source, the time grows with the number of sources.
+    """
+    words = {}
+    for group in _apart(members):
+        network = Network()
+        edges: dict[str, list[int]] = {}
+        for pattern in group:
+            edges[pattern] = [network.add("start", ("pattern", pattern), sizes[pattern], n * (n + 1) // 2) for n in range(most)]
+            for source in members[pattern]:
+                network.add(("pattern", pattern), ("source", source), most * sizes[pattern])
+        for source in dict.fromkeys(source for pattern in group for source in members[pattern]):
+            network.add(("source", source), "end", round(targets[source]))
+        network.send("start", "end")
+        words |= {pattern: sum(map(network.flow, own)) for pattern, own in edges.items()}
+    return words
 
 
 @dataclass

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import zlib
@@ -207,6 +208,27 @@ def test_targets_share_the_excess():
     # The document of both sources fills what the single ones can't without repetition.
     words = mixing.route({"a": 10, "b": 10, "ab": 20}, {"a": ["a"], "b": ["b"], "ab": ["a", "b"]}, {"a": 25, "b": 15})
     assert words == {"a": 10, "b": 10, "ab": 20}
+    many = {str(i): i for i in range(5000)}
+    assert mixing.route(many, {p: [p] for p in many}, {p: 2 * n for p, n in many.items()}) == {p: 2 * n for p, n in many.items()}
+
+
+def test_routes_equal_brute_force():
+    rng = random.Random(11)
+    for _ in range(40):
+        sizes = {p: rng.randint(0, 3) for p in "pqr"}
+        members = {p: rng.sample("abcd", rng.randint(1, 2)) for p in sizes}
+        targets = {s: rng.randint(0, 5) for s in "abcd"}
+        crowds = [c for n in (1, 2, 3) for c in itertools.combinations(sizes, n)]
+
+        def judged(words):
+            """Words taken and the cost of repetitions; nothing if the sources have no room for them."""
+            if all(sum(words[p] for p in c) <= sum(targets[s] for s in {s for p in c for s in members[p]}) for c in crowds):
+                cost = sum(max(0, min(words[p] - n * sizes[p], sizes[p])) * n * (n + 1) // 2 for p in sizes for n in range(3))
+                return sum(words.values()), -cost
+
+        ways = itertools.product(*(range(3 * size + 1) for size in sizes.values()))
+        best = max(filter(None, (judged(dict(zip(sizes, way))) for way in ways)))
+        assert judged(mixing.route(sizes, members, targets)) == best
 
 
 def test_repeats_equal_brute_force(docs, rows, empty):
