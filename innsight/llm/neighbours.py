@@ -182,11 +182,12 @@ def beam_width(count: int) -> int:
     return max(160, math.ceil(count / 320))
 
 
-def search(graph: DataFrame, units: DataFrame, queries: DataFrame, beam: int, most_rounds: int = 12) -> DataFrame:
+def search(graph: DataFrame, units: DataFrame, queries: DataFrame, beam: int) -> DataFrame:
     """Greedy search from each queried node: columns node, ids and scores of the ``beam`` nearest found.
 
     Every round expands those of a query's ``beam`` nearest that are not
-    expanded yet, until no query has any.
+    expanded yet, until no query has any. That always comes, since what enters a
+    full beam is nearer than what leaves it.
     """
     adjacency = stored(_adjacency(graph, units), "adjacency")
     targets = stored(queries.join(units, "node").select(F.col("node").alias("query"), F.col("unit").alias("target")), "targets")
@@ -206,15 +207,14 @@ def search(graph: DataFrame, units: DataFrame, queries: DataFrame, beam: int, mo
                 [pa.array(nodes), _column(nodes, of[best], ids[best]), _column(nodes, of[best], scores[best]),
                  _column(nodes, of[left], ids[left])], names=["node", "ids", "scores", "open"])
 
-    for _ in range(most_rounds):
+    while True:
         frontier = state.select(F.col("node").alias("query"), F.explode("open").alias("node")).join(targets, "query")
         found = _expanded(frontier, adjacency)
         state = stored(state.unionByName(found, allowMissingColumns=True).repartition("node")
                        .sortWithinPartitions("node", F.col("open").isNull())
                        .mapInArrow(run, _LISTS + ", open array<bigint>"), "search")
         if state.where(F.size("open") > 0).isEmpty():
-            break
-    return state.select("node", "ids", "scores")
+            return state.select("node", "ids", "scores")
 
 
 def _cosine(a: str, b: str) -> Column:

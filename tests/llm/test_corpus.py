@@ -304,3 +304,13 @@ def test_language_on_held_out_documents(spark, empty):
     one, two = (docs.where(f"lang = '{x}' and n_chars > 900").first().text[:300] for x in ("en", "de"))
     labels = language.Labeller(model).words([one + " " + two])[0].argmax(axis=1)
     assert model.languages[labels[3]] == "en" and model.languages[labels[-3]] == "de"
+
+
+def test_search_goes_on_while_nodes_are_open(spark):
+    # Each node knows only the next one, so the last is as many rounds away as there are nodes.
+    angles = np.arange(16) / 16
+    units = spark.createDataFrame([(i, bytearray(np.array([np.cos(a), np.sin(a)], np.float32).tobytes())) for i, a in enumerate(angles)],
+                                  "node long, unit binary")
+    graph = spark.createDataFrame([(i, [min(i + 1, 15)], [1.0]) for i in range(16)], "node long, ids array<long>, scores array<float>")
+    found = neighbours.search(graph, units, units.where("node = 0").select("node"), 16).collect()
+    assert [(r.node, r.ids) for r in found] == [(0, list(range(16)))]
