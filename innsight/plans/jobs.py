@@ -14,7 +14,7 @@ import datetime as dt
 import hashlib
 from functools import lru_cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -150,6 +150,11 @@ def store_stage(spark: SparkSession, pre: DataFrame, rules: Expectations, path:
         pre.unpersist()
 
 
+def _utc(moment: str) -> Column:
+    """A moment given as text in UTC, whatever the session's time zone."""
+    return F.to_timestamp(F.lit(f"{moment}+00:00" if ":" in moment else f"{moment} 00:00:00+00:00"))
+
+
 # --------------------------------------------------------------------- gold
 def build_gold(spark: SparkSession, root: str, path: str) -> str:
     m = model(spark, root)
@@ -441,6 +446,15 @@ approx_revpar_quantiles_by_segment = _report(reports.approx_revpar_quantiles_by_
 revpar_index_by_hotel = _report(reports.revpar_index)
 revpar_by_stars_trend = _report(reports.revpar_by_stars_trend)
 occupancy_forecast = _report(reports.occupancy_forecast)
+revenue_change_drivers = _report(reports.revenue_change_drivers)
+
+
+def dashboard_refresh(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Store every dataset of the KPI dashboard from one version of gold; return them in long form."""
+    from innsight.plans.dashboard import Dashboard, long_form
+    dashboard = Dashboard(spark, store or scratch_dir(spark, "dashboard"))
+    dashboard.refresh(stored_gold(spark, root))
+    return long_form(dashboard.datasets())
 
 
 def stay_night_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -448,6 +462,22 @@ def stay_night_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return reports.stay_night_reconciliation(stored_gold(spark, root), stored_silver_reservations(spark, root))
 
 
+def booking_pickup(spark: SparkSession, root: str, from_ts: str = "2025-07-03", to_ts: str = "2025-07-10") -> DataFrame:
+    """Rooms and revenue gained and lost per hotel and night of stay between two moments (UTC)."""
+    from innsight.plans import changes
+    src = SourceTables(spark, root)
+    return changes.booking_pickup(changes.bookings_between(
+        src.reservations(), src.reservation_changes(), _utc(from_ts), _utc(to_ts)))
+
+
+def kpi_restatement_report(spark: SparkSession, root: str, closed_at: str = "2025-07-05") -> DataFrame:
+    """Hotel-days whose KPIs differ from those when the books were closed (UTC)."""
+    from innsight.plans import changes
+    src, closed = SourceTables(spark, root), _utc(closed_at)
+    bookings = changes.bookings_between(src.reservations(), src.reservation_changes(), closed)
+    return changes.kpi_restatements(stored_gold(spark, root), model(spark, root).silver_metrics, bookings, closed)
+
+
 # ------------------------------------------------------------------ metric view
 def metric_view_create(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Store the hotel KPI view definition (replacing one of the same name) and

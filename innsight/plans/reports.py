@@ -294,23 +294,28 @@ def revpar_index(gold: DataFrame) -> DataFrame:
     ).withColumn("revpar_index", F.try_divide(F.col("hotel_revpar_eur") * 100, F.col("market_revpar_eur")))
 
 
-def stay_night_reconciliation(gold: DataFrame, silver_reservations: DataFrame) -> DataFrame:
-    """Booked against reported rooms and revenue per hotel and night.
+def booked_nights(silver_reservations: DataFrame, *keys: str) -> DataFrame:
+    """Rooms and revenue that bookings put on each night: hotel_id, ``keys``, stay_date, rooms, revenue.
 
     A booking holds one room from check_in to the day before check_out and its
     revenue is shared equally over these nights. Without a night, its revenue
-    falls on check_in and it holds no room. Bookings of a hotel with the same
-    dates are summed before they are spread, so a popular night or hotel
+    falls on check_in and it holds no room. Bookings with the same hotel, keys
+    and dates are summed before they are spread, so a popular night or hotel
     never has a row per booking in one place.
     """
-    stays = (silver_reservations.groupBy("hotel_id", "check_in", "check_out")
+    stays = (silver_reservations.groupBy("hotel_id", *keys, "check_in", "check_out")
              .agg(F.count("*").alias("stays"), F.sum("total_revenue_eur").alias("revenue")))
     nights = F.datediff("check_out", "check_in")
     last = F.date_sub("check_out", F.when(nights > 0, 1).otherwise(0))
-    booked = stays.select(
-        "hotel_id", F.explode(F.sequence("check_in", last)).alias("stay_date"),
+    return stays.select(
+        "hotel_id", *keys, F.explode(F.sequence("check_in", last)).alias("stay_date"),
         F.when(nights > 0, F.col("stays")).otherwise(0).alias("rooms"),
         (F.col("revenue") / F.greatest(nights, F.lit(1))).alias("revenue"))
+
+
+def stay_night_reconciliation(gold: DataFrame, silver_reservations: DataFrame) -> DataFrame:
+    """Booked against reported rooms and revenue per hotel and night (see :func:`booked_nights`)."""
+    booked = booked_nights(silver_reservations)
     reported = gold.select("hotel_id", F.col("metric_date").alias("stay_date"),
                            F.col("rooms_occupied").alias("reported_rooms"), F.col("daily_revenue_eur").alias("reported_revenue_eur"))
     # One aggregate instead of an outer join, as bookings without a hotel form a group too.
@@ -326,6 +331,33 @@ def revpar_by_stars_trend(gold: DataFrame) -> DataFrame:
             .agg(VIEW.measure("portfolio_revpar_eur").column()))
 
 
+def revenue_change_drivers(gold: DataFrame, month: str = "2025-06") -> DataFrame:
+    """Each hotel's revenue in ``month`` against the month before, and what made the difference.
+
+    The change is split into three parts that add up to it: more or fewer days
+    reported, rooms sold per day, and revenue per room sold. They are NULL for
+    a hotel without days or rooms sold in the earlier month.
+    """
+    start = _date(f"{month}-01")
+    first, _ = _previous_month(start)
+    end = (start + dt.timedelta(days=31)).replace(day=1) - dt.timedelta(days=1)
+    later = F.col("metric_date") >= F.lit(start)
+
+    def both(value: str, name: str) -> list:
+        return [F.coalesce(F.sum(F.when(when, F.expr(value))), F.lit(0)).alias(f"{name}{i}")
+                for i, when in enumerate((~later, later), 1)]
+
+    sums = (gold.where(_between(first, end)).groupBy("hotel_id", "market_segment")
+            .agg(*both("1", "days"), *both("rooms_occupied", "rooms"), *both("daily_revenue_eur", "revenue")))
+    known = "days1 > 0 AND rooms1 > 0"
+    effects = {"days_effect_eur": "(days2 - days1) * revenue1 / days1",
+               "volume_effect_eur": "(rooms2 - rooms1 * days2 / days1) * revenue1 / rooms1",
+               "rate_effect_eur": "revenue2 - rooms2 * revenue1 / rooms1"}
+    return sums.select("hotel_id", "market_segment", F.col("revenue1").cast("double").alias("prev_revenue_eur"),
+                       F.col("revenue2").cast("double").alias("revenue_eur"),
+                       *[F.expr(f"CASE WHEN {known} THEN round({e}, 2) END").alias(name) for name, e in effects.items()])
+
+
 # ---------------------------------------------------------------- forecast
 def occupancy_forecast(gold: DataFrame, as_of: str = "2025-06-17", days: int = 14, level_days: int = 14,
                        season_days: int = 70) -> DataFrame:
