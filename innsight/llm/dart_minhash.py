@@ -26,7 +26,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _cells(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def cells(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rows repeated ``counts`` times, and the number of each repetition."""
     rows = np.repeat(np.arange(len(counts)), counts)
     return rows, np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -51,11 +51,11 @@ def signatures(elements: np.ndarray, weights: np.ndarray, owner: np.ndarray, set
 
 
 def _throw(out, elements, weights, owner, reach, k) -> None:
-    rows, column = _cells(np.ceil(weights).astype(np.int64))
-    own, step = _cells(np.ceil(reach[owner[rows]]).astype(np.int64))
+    rows, column = cells(np.ceil(weights).astype(np.int64))
+    own, step = cells(np.ceil(reach[owner[rows]]).astype(np.int64))
     rows, column = rows[own], column[own].astype(np.uint64)
     cell = mixed(elements[rows] + mixed((column << np.uint64(32)) + step.astype(np.uint64)))
-    darts, number = _cells(np.searchsorted(_POISSON, (cell >> np.uint64(11)) * 2.0 ** -53))
+    darts, number = cells(np.searchsorted(_POISSON, (cell >> np.uint64(11)) * 2.0 ** -53))
     rows, step, column = rows[darts], step[darts], column[darts]
     dart = mixed(cell[darts] + np.uint64(0x9E3779B97F4A7C15) * (number + 1).astype(np.uint64))
     low = (dart >> np.uint64(40)).astype(np.float64) * 2.0 ** -24

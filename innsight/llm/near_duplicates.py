@@ -1,10 +1,10 @@
 """Classes of documents whose word shingles largely agree.
 
-Equal texts are one node from the start. Weighted MinHash signatures put
+A text is a weighted set: a shingle counts as often as it occurs. Equal texts are one node from the start. Weighted MinHash signatures put
 nodes into bands; nodes that share a band are linked to the band's first node,
 so a band of any size gives one link per node. The components of these links
-are groups that hold every candidate pair, and inside each group all sets are
-compared exactly. Large groups are dealt into parts and each pair of parts is
+are groups that hold every candidate pair, and inside each group sets are
+compared exactly until all are known to be linked or apart. Large groups are dealt into parts and each pair of parts is
 one task's work, so no task holds more than two parts.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from innsight.llm.components import connected_components
-from innsight.llm.dart_minhash import mixed, signatures
+from innsight.llm.dart_minhash import cells, mixed, signatures
 from innsight.llm.storage import stored
 from innsight.llm.words import StretchCache, held, release, slices
 
@@ -48,6 +48,16 @@ def shingles(texts: list[str | None], width: int = 5) -> tuple[np.ndarray, np.nd
     return runs[inside], owner[inside]
 
 
+def counted(runs: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct shingles of each text, the text, and how often it has them."""
+    order = np.lexsort((runs, owner))
+    runs, owner = runs[order], owner[order]
+    new = np.ones(len(runs), bool)
+    new[1:] = (runs[1:] != runs[:-1]) | (owner[1:] != owner[:-1])
+    first = np.flatnonzero(new)
+    return runs[first], owner[first], np.diff(np.append(first, len(runs)))
+
+
 def text_key(text: str | Column = "text") -> Column:
     """16 bytes that stand for a text."""
     return F.unhex(F.md5(text))
@@ -59,9 +69,9 @@ def _band_keys(docs: DataFrame, bands: int, rows: int) -> DataFrame:
         for batch in batches:
             for part in slices(list(range(batch.num_rows))):
                 own = batch.slice(part[0], len(part))
-                runs, owner = shingles(own["text"].to_pylist())
+                runs, owner, times = counted(*shingles(own["text"].to_pylist()))
                 known, owner = np.unique(owner, return_inverse=True)
-                found = signatures(runs, np.ones(len(runs)), owner, len(known), bands * rows)
+                found = signatures(runs, times.astype(float), owner, len(known), bands * rows)
                 keys = np.zeros((len(known), bands), np.uint64)
                 for column in range(rows):
                     keys = mixed(keys + found.reshape(-1, bands, rows)[:, :, column])
@@ -82,26 +92,36 @@ def _pairs(found: list[tuple[bytes, bytes]]) -> pa.RecordBatch:
 def _block_links(sets: DataFrame, similarity: float) -> DataFrame:
     """Links (a, b) that span the similar sets of each (block, node, shingles) group of rows."""
     def links(nodes: list[bytes], sets: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
-        distinct = dict(zip(nodes, sets))
-        nodes = list(distinct)
-        if len(nodes) < 2:
+        distinct = sorted(zip(nodes, sets), key=lambda x: len(x[1]))
+        distinct = list(dict(distinct).items())
+        if len(distinct) < 2:
             return
-        parts = [np.frombuffer(s, np.uint64) for s in distinct.values()]
-        sizes = np.array([len(p) for p in parts])
+        parts = [np.frombuffer(s, np.uint64) for _, s in distinct]
         _, ids = np.unique(np.concatenate(parts), return_inverse=True)
-        starts = np.cumsum(sizes) - sizes
+        own = np.split(ids, np.cumsum([len(p) for p in parts])[:-1])
         marked = np.zeros(ids.max() + 1, bool)
-        root = np.arange(len(nodes))
-        for i in range(len(nodes) - 1):
-            own = ids[starts[i]:starts[i] + sizes[i]]
-            marked[own] = True
-            common = np.add.reduceat(marked[ids[starts[i + 1]:]], starts[i + 1:] - starts[i + 1], dtype=np.int64)
-            marked[own] = False
-            near = i + 1 + np.flatnonzero(common >= similarity * (sizes[i] + sizes[i + 1:] - common) - 1e-9)
-            for other in np.unique(root[near]):
-                if other != root[i]:
-                    yield nodes[root[i]], nodes[other]
-                    root[root == other] = root[i]
+        # Sets without a link so far, smallest first. Each new one is compared with those left only.
+        left, sizes = np.arange(len(parts)), np.array([len(p) for p in parts])
+        while len(left):
+            seed, reached = left[0], [left[0]]
+            left, ids, sizes = left[1:], ids[sizes[0]:], sizes[1:]
+            while reached and len(left):
+                now = own[reached.pop()]
+                low, high = np.searchsorted(sizes, [similarity * len(now) - 1e-9, len(now) / similarity + 1e-9])
+                if low == high:
+                    continue
+                starts = np.cumsum(sizes) - sizes
+                marked[now] = True
+                common = np.add.reduceat(marked[ids[starts[low]:starts[high - 1] + sizes[high - 1]]],
+                                         starts[low:high] - starts[low], dtype=np.int64)
+                marked[now] = False
+                near = low + np.flatnonzero(common >= similarity * (len(now) + sizes[low:high] - common) - 1e-9)
+                if len(near):
+                    yield from ((distinct[seed][0], distinct[i][0]) for i in left[near])
+                    reached += left[near].tolist()
+                    stay = np.ones(len(left), bool)
+                    stay[near] = False
+                    left, ids, sizes = left[stay], ids[np.repeat(stay, sizes)], sizes[stay]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release()  # no words are hashed from here on
@@ -126,8 +146,9 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, bands: int
                            part_shingles: int = 500_000) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, class_id, class_size and node.
 
-    Documents are linked when the Jaccard similarity of their sets of
-    five-word shingles is at least ``similarity``; a class is a connected
+    Documents are linked when the weighted Jaccard similarity of their
+    five-word shingles is at least ``similarity``; a shingle weighs as much as
+    it has occurrences in the text. A class is a connected
     component of links, named by its smallest doc_id. With 24 bands of 6 rows
     a pair at 0.8 is found with a chance above 0.999. Equal texts always share
     a class. Null texts and texts without words are alone, but repeated rows
@@ -152,9 +173,12 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, bands: int
         for batch in batches:
             for part in slices(list(range(batch.num_rows))):
                 own = batch.slice(part[0], len(part))
-                runs, owner = shingles(own["text"].to_pylist())
+                runs, owner, times = counted(*shingles(own["text"].to_pylist()))
+                # Numbered occurrences turn a weighted set into a plain one of the same similarities.
+                shingle, number = cells(times)
+                runs, owner = mixed(runs[shingle] + mixed(number.astype(np.uint64))), owner[shingle]
                 ends = np.cumsum(np.bincount(owner, minlength=len(part)))
-                sets = [np.unique(runs[a:b]) for a, b in zip([0, *ends[:-1]], ends)]
+                sets = [runs[a:b] for a, b in zip([0, *ends[:-1]], ends)]
                 yield pa.RecordBatch.from_arrays(
                     [own["_node"], own["root"], pa.array([len(s) for s in sets], pa.int64()),
                      pa.array([s.tobytes() for s in sets], pa.binary())], names=["node", "root", "n", "shingles"])

@@ -170,13 +170,13 @@ def test_components(spark):
 def test_near_duplicate_classes_equal_brute_force(docs, rows, empty):
     def sets(text):
         w = text.split()
-        return {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
+        return Counter(tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))) if w else Counter()
 
     keyed = [(r[0], sets(r[1] or "")) for r in rows]
     group = list(range(len(keyed)))
     for i, (_, a) in enumerate(keyed):
         for j, (_, b) in enumerate(keyed[:i]):
-            if a and b and len(a & b) >= 0.8 * len(a | b):
+            if a and b and (a & b).total() >= 0.8 * (a | b).total():
                 group = [group[j] if g == group[i] else g for g in group]
     expected = [(i, min(k for (k, _), h in zip(keyed, group) if h == g and k is not None)) for (i, _), g in zip(keyed, group)]
     for part in (500_000, 300):  # whole groups, and groups dealt into parts
@@ -188,6 +188,20 @@ def test_near_duplicate_classes_equal_brute_force(docs, rows, empty):
     assert near_duplicates.near_duplicate_classes(empty).isEmpty() and near_duplicates.one_of_each_class(empty).isEmpty()
 
 
+def test_near_duplicates_weigh_repeated_shingles(spark):
+    """The same shingles in other numbers make other documents; chains of similar ones make one class."""
+    rng = random.Random(8)
+    verse, chorus = invented(rng, 60), invented(rng, 60)
+    once, often = f"{verse} {chorus}", f"{verse} {' '.join([chorus] * 9)}"
+    words = invented(rng, 400).split()
+    chain = [" ".join([*(f"new{i}" for i in range(30 * step)), *words[30 * step:]]) for step in range(8)]
+    texts = [once, often, f"{often} end", *chain, *(f"{words[9]} {i} {verse}" for i in range(200))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs, part_shingles=3000).collect()}
+    assert [found[i] for i in range(3)] == [0, 1, 1]
+    assert {found[i] for i in range(3, 11)} == {3} and {found[i] for i in range(11, 211)} == {11}
+
+
 def test_mix_meets_targets(spark, docs, empty):
     rng = random.Random(3)
     many = spark.createDataFrame([(i, invented(rng, rng.randint(5, 60)), rng.choice(["a", "a", "b", "c", None]))
