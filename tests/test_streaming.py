@@ -203,3 +203,26 @@ def test_a_stop_during_an_upsert_merge_loses_nothing(spark, scratch, monkeypatch
         rows = {(r["hotel_id"], str(r["metric_date"])): r["daily_revenue_eur"] for r in upsert.read().collect()}
         assert len(rows) == before and rows[("H1", "2024-04-01")] == 32000.0
         upsert.run()
+
+
+def test_packed_payloads_count_like_single_files(spark, scratch):
+    """Deliveries in packs give the tables of single files, and a hotel-day that lands anew loses its packed files."""
+    from innsight.sources import fanout, landing
+    hotels, reservations, frame = fixtures.frames(spark)
+    root = f"{scratch}/landing"
+    job = medallion.Medallion(spark, root, f"{scratch}/wh", hotels, reservations)
+    for rows in (fixtures.LANDING_RUN1, fixtures.LANDING_RUN2):
+        landing.pack_payloads(spark.createDataFrame(rows, landing.LANDING_SCHEMA), root)
+        packed = job.refresh()
+    batch = HotelModel(hotels, reservations, frame).gold()
+    assert not compare.diff(compare.rows_of_spark(packed, batch.columns), compare.rows_of_spark(batch, batch.columns))
+    assert job.bronze.read().count() == len(fixtures.LANDING_RUN1)
+    day = dt.date(2024, 4, 1)
+    body = fixtures.payload("H1", str(day), 1, 0.01, 1.0, 77.0, 0, 1.0)
+    fanout.land_payloads(spark.createDataFrame([("H1", "https://svc.example/H1", day, "ok", 200, 1, body, None)],
+                                               fanout.FETCH_SCHEMA), root)
+    there = [r["body"] for r in fanout.read_landed(spark, root).where("hotel_id = 'H1' AND day = '01'").collect()]
+    assert there == [body]
+    anew = medallion.full_refresh(spark, root, f"{scratch}/wh2", hotels, reservations).gold()
+    assert anew.where("hotel_id = 'H1' AND metric_date = '2024-04-01'").first()["daily_revenue_eur"] == 77.0
+    assert anew.count() == packed.count()
