@@ -7,6 +7,9 @@ tree. At each join a window around the seam is encoded again and grows until
 its outer tokens are those of both sides. Byte-pair tokens depend only on
 whether neighbours stay apart, so from there on both sides are right as they
 are and the joined ids equal those of the whole.
+
+Ordinary words are short, and calling the library costs more than merging
+them. So all new words of a batch go through it in one call.
 """
 
 from __future__ import annotations
@@ -19,9 +22,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, models
+from tokenizers import Tokenizer, models, pre_tokenizers
 
-from innsight.llm.words import Splitter, StretchCache, held, read_spec, slices
+from innsight.llm.words import Splitter, StretchCache, held, numbered_stretches, read_spec, slices
 
 
 class TreeEncoder:
@@ -75,7 +78,12 @@ class Codec:
     def __init__(self, spec: str, piece: int = 512):
         self.splitter, self.tree = Splitter(spec), TreeEncoder(spec, piece)
         self.cache = StretchCache(self._encode_stretches)
-        self.units: dict[str, bytes] = {}
+        self.units: dict[str, bytes] = {}  # by their byte symbols
+        self.plain: dict[str, bytes] = {}  # as they stand in the text
+        self.words = Tokenizer(self.tree.last.model)
+        self.words.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        self.lengths = np.zeros(max(self.tree.length) + 1, dtype=np.int64)
+        self.lengths[list(self.tree.length)] = list(self.tree.length.values())
         tokenizer = self.splitter.tokenizer
         self.tokens = {i: t for t, i in tokenizer.get_vocab(with_added_tokens=True).items()}
 
@@ -89,11 +97,56 @@ class Codec:
             self.units[unit] = found = pack(f"<{len(ids)}I", *ids)
         return found
 
+    def _learn(self, units: set[str]) -> None:
+        """Merge plain units that are not known yet in one call."""
+        if len(self.plain) > self.cache.limit:
+            self.plain.clear()
+        new = [u for u in units if u not in self.plain]
+        if new:
+            text = " ".join(new).translate(self.splitter.symbols)
+            found = self._cut(np.array(self.words.encode_batch_fast([text])[0].ids, dtype="<u4"), text)
+            self.plain.update(zip(new, found))
+
+    def _cut(self, ids: np.ndarray, text: str) -> list[bytes]:
+        """The ids of each word in a text of byte symbols; none if no token ends where a word does."""
+        # The tokens' lengths tell where a word ends.
+        spaces = np.flatnonzero(np.frombuffer(text.encode("utf-32-le"), "<u4") == ord(" "))
+        ends = np.append(spaces, len(text)) - np.arange(len(spaces) + 1)
+        reached = np.cumsum(self.lengths[ids])
+        if not len(ids) or reached[-1] != ends[-1]:
+            return []
+        last = np.searchsorted(reached, ends)
+        if (reached[last] != ends).any():
+            return []
+        packed, cuts = ids.tobytes(), [0, *(4 * (last + 1)).tolist()]
+        return [packed[a:b] for a, b in zip(cuts, cuts[1:])]
+
+    def _encode_plain(self, parts: list[str]) -> dict[str, bytes]:
+        """The ids of plain stretches, whose new units are merged together."""
+        whole = " ".join(parts)
+        if not parts or (self.splitter.marks and self.splitter.marks.search(whole)):
+            return {}
+        units = self.splitter.find(whole.lower())
+        self._learn(set(units))
+        if not all(map(self.plain.__contains__, units)):
+            return {}
+        ids = np.frombuffer(b"".join(map(self.plain.__getitem__, units)), dtype="<u4")
+        return dict(zip(parts, self._cut(ids, whole.lower().translate(self.splitter.symbols))))
+
     def _encode_stretches(self, parts: list[str]) -> list[bytes]:
-        return [b"".join(map(self._unit, self.splitter.units(p))) for p in parts]
+        # A character of a plain stretch is at most two symbols.
+        plain = self._encode_plain([p for p in parts if 2 * len(p) <= self.tree.piece and self.splitter.is_plain(p)])
+        return [plain[p] if p in plain else b"".join(map(self._unit, self.splitter.units(p))) for p in parts]
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
-        return [np.frombuffer(b"".join(found), dtype="<u4") for found in self.cache.look_up(texts)]
+        codes, distinct, ends = numbered_stretches(texts)
+        found = self.cache.results(distinct)
+        ids = np.frombuffer(b"".join(found), dtype="<u4")
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        starts, counts = (np.cumsum(sizes) - sizes)[codes], sizes[codes]
+        reached = np.append(0, np.cumsum(counts))
+        ids = ids[np.repeat(starts - reached[:-1], counts) + np.arange(reached[-1])]
+        return np.split(ids, reached[ends])[:-1]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``, added tokens included."""

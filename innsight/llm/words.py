@@ -12,10 +12,13 @@ import ctypes
 import gc
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import lru_cache
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -34,6 +37,20 @@ def stretches(text: str | None) -> list[str]:
     return text.split()
 
 
+def numbered_stretches(texts: list[str | None]) -> tuple[np.ndarray, list[str], np.ndarray]:
+    """The stretches of all texts as numbers, the distinct ones they stand for, and where each text's end.
+
+    Arrow splits and numbers them, so only distinct ones become Python strings.
+    An empty one may stand where a text starts or ends with white space.
+    """
+    if any(c in text for text in texts if text for c in _NOT_SPACE):
+        parts = pa.array(map(stretches, texts), pa.list_(pa.string()))
+    else:
+        parts = pc.utf8_split_whitespace(pa.array([text or "" for text in texts], pa.string()))
+    words = parts.flatten().dictionary_encode()
+    return words.indices.to_numpy(), words.dictionary.to_pylist(), parts.offsets.to_numpy()[1:]
+
+
 class StretchCache(dict):
     """Results per stretch. ``compute`` gets the list of stretches not seen yet.
 
@@ -48,12 +65,20 @@ class StretchCache(dict):
     def look_up(self, texts: list[str | None]) -> list[list]:
         """The results of each text's stretches, in order."""
         parts = [stretches(text) for text in texts]
+        self._fill(set(chain.from_iterable(parts)))
+        get = self.__getitem__
+        return [list(map(get, own)) for own in parts]
+
+    def results(self, distinct: list[str]) -> list:
+        """The results of distinct stretches, in order."""
+        self._fill(distinct)
+        return list(map(self.__getitem__, distinct))
+
+    def _fill(self, distinct: Iterable[str]) -> None:
         if len(self) > self.limit:
             self.clear()
-        missing = list({p for own in parts for p in own if p not in self})
+        missing = [p for p in distinct if p not in self]
         self.update(zip(missing, self.compute(missing), strict=True))
-        get = self.__getitem__
-        return [list(map(get, own)) for own in parts]
 
 
 _held: dict = {}
@@ -139,9 +164,17 @@ class Splitter:
         two = [bytes([194 + i // 64, 128 + i % 64]).decode() for i in range(64 * 30)]
         seen = {c: symbols.pre_tokenize_str(c)[0][0] for c in [*map(chr, range(33, 127)), *two]}
         self.symbols = str.maketrans(seen)
+        plain = "".join(c for c in map(chr, range(33, ord(self.PLAIN))) if c.isprintable() and max(c.lower()) < self.PLAIN)
+        self._plain = re.compile(f"[{re.escape(plain)}]+")
+
+    def is_plain(self, stretch: str) -> bool:
+        """Whether lower case is all that the tokenizer's normal form changes in ``stretch``."""
+        return self.lowers and self._plain.fullmatch(stretch) is not None
 
     def units(self, stretch: str) -> list[str | int]:
         """Added tokens as ids, everything else as strings of byte symbols."""
+        if not stretch:
+            return []
         if self.marks and self.marks.search(stretch):
             return [u for part in self.marks.split(stretch) if part
                     for u in ([self.added[part]] if part in self.added else self._units(part))]

@@ -96,6 +96,16 @@ def test_round_trip_equals_the_tokenizer(docs, rows, empty, tokenizer, piece):
     assert bpe.round_trip(empty, word_tokenizer()).isEmpty()
 
 
+def test_new_words_are_merged_in_one_call(tokenizer, monkeypatch):
+    # Made-up words with repeats, accents, marks and odd white space.
+    texts = [" Hello, héllo  wörld's end.", None, "", "\u2003hello\u00a0World 42\n", "ÃƒÂ© é Ã©"]
+    codec = bpe.Codec(read_spec(word_tokenizer()))
+    monkeypatch.setattr(codec.tree, "encode", lambda unit: pytest.fail(f"{unit} was merged by itself"))
+    assert [ids.tolist() for ids in codec.encode(texts)] == [
+        tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert codec.encode([]) == []
+
+
 def test_long_units_are_joined_exactly(tokenizer):
     rng = random.Random(2)
     tree = bpe.TreeEncoder(read_spec(word_tokenizer()), piece=16)
