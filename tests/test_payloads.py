@@ -33,6 +33,18 @@ def test_field_types(spark):
     assert stats["i"]["files_with_field"] == 2
 
 
+def test_a_value_is_typed_once(spark):
+    plan = payloads.field_stats(landing(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().replace("_", "").count("schemaofvariant(") == 1
+
+
+def test_objects_after_white_space(spark):
+    # Made-up bodies: white space may stand before a value, nothing else may.
+    bodies = [' \r\n\t{"a": 1}', ' [{"a": 1}]', ' "{"', '\u00a0{"a": 1}', None]
+    frame = spark.createDataFrame([(f"{i}.json", b, TS) for i, b in enumerate(bodies)], landing(spark).schema)
+    assert [r["file_path"] for r in payloads.objects(frame).collect()] == ["0.json"]
+
+
 def test_schema_order_and_typed_rows(spark):
     lf = landing(spark)
     schema = payloads.infer_schema(lf)
