@@ -32,6 +32,15 @@ def test_silver_reservations_filter_then_dedup(model):
     assert str(rows["R1"]["check_in"]) == "2024-04-01"
 
 
+def test_only_rows_of_repeated_keys_are_grouped(spark):
+    from innsight.operators.dedup import dedup_rare
+    rows = spark.createDataFrame([("a", "x"), ("a", "x"), ("b", "y"), (None, "z"), (None, "z"), ("c", None)], "id string, v string")
+    kept = dedup_rare(rows, ["id"])
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([("a", "x"), ("b", "y"), (None, "z"), ("c", None)], key=str)
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan and "LeftSemi" in plan
+
+
 def test_first_wins_and_latest_wins(model):
     first = by_key(model.silver_metrics.where("metric_date = '2024-04-01'"))
     latest = by_key(model.silver_metrics_latest.where("metric_date = '2024-04-01'"))
