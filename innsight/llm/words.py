@@ -48,7 +48,9 @@ def numbered_stretches(texts: list[str | None]) -> tuple[np.ndarray, list[str],
     else:
         parts = pc.utf8_split_whitespace(pa.array([text or "" for text in texts], pa.string()))
     words = parts.flatten().dictionary_encode()
-    return words.indices.to_numpy(), words.dictionary.to_pylist(), parts.offsets.to_numpy()[1:]
+    # Through NumPy, as making strings one Arrow value at a time takes several times longer.
+    distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+    return words.indices.to_numpy(), distinct, parts.offsets.to_numpy()[1:]
 
 
 class StretchCache(dict):

@@ -338,3 +338,11 @@ def test_search_goes_on_while_nodes_are_open(spark):
     graph = spark.createDataFrame([(i, [min(i + 1, 15)], [1.0]) for i in range(16)], "node long, ids array<long>, scores array<float>")
     found = neighbours.search(graph, units, units.where("node = 0").select("node"), 16).collect()
     assert [(r.node, r.ids) for r in found] == [(0, list(range(16)))]
+
+
+def test_stretches_are_numbered_in_order():
+    from innsight.llm.words import numbered_stretches
+    codes, distinct, ends = numbered_stretches(["b a  b", None, "", "é\x00 \x1cx a"])
+    assert [distinct[i] for i in codes if distinct[i]] == ["b", "a", "b", "é\x00", "\x1cx", "a"]
+    assert all(type(part) is str for part in distinct) and len(ends) == 4
+    assert numbered_stretches([])[1] == []
